@@ -17,8 +17,10 @@ def normalize(value):
     """A hashable, engine-neutral form of one value."""
     if isinstance(value, Row):
         return tuple(normalize(v) for v in value)
+    if isinstance(value, dict) and all(isinstance(k, str) for k in value):
+        return tuple(normalize(v) for v in value.values())  # a struct, in field order
     if isinstance(value, dict):
-        return tuple(sorted((normalize(k), normalize(v)) for k, v in value.items()))
+        return tuple(sorted((normalize(k), normalize(v)) for k, v in value.items()))  # a map
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     if isinstance(value, datetime.datetime):
