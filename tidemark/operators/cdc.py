@@ -56,20 +56,26 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["topic", "partition", "offset"])
 
 
+def with_envelope(df: DataFrame, text: str, name: str = "env") -> DataFrame:
+    """Add the parsed envelope of the text column ``text`` as ``name``.
+
+    The text is parsed once per row: the parse sits in a one-element
+    ``explode``, which later filters on envelope fields cannot be pushed
+    below, so the optimizer never copies the parse into them.
+    """
+    parsed = df.withColumn("_raw", F.explode(F.array(raw_envelope(text))))
+    return parsed.withColumn(name, envelope_fields("_raw", text)).drop("_raw")
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Add ``key_id``, ``value_text`` and the parsed envelope ``env``.
 
     ``env`` is NULL for tombstones; ``env.malformed`` marks values that are
-    not JSON objects. The value is parsed once per message: the parse sits
-    in a one-element ``explode``, which later filters on ``env`` fields cannot
-    be pushed below, so the optimizer never copies the parse into them.
+    not JSON objects.
     """
     text = F.col("value").cast("string")
-    parsed = (messages
-              .withColumn("key_id", message_key_id("key"))
-              .withColumn("value_text", text)
-              .withColumn("_raw", F.explode(F.array(raw_envelope("value_text")))))
-    return parsed.withColumn("env", envelope_fields("_raw", "value_text")).drop("_raw")
+    keyed = messages.withColumn("key_id", message_key_id("key")).withColumn("value_text", text)
+    return with_envelope(keyed, "value_text")
 
 
 def decoded_events(decoded: DataFrame, spec: TableSpec) -> DataFrame:
