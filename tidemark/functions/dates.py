@@ -46,4 +46,4 @@ def batch_time(batch_id: str | Column) -> Column:
 def strict_iso_date(text: str | Column) -> Column:
     """A real calendar date written yyyy-MM-dd; NULL otherwise."""
     t = _col(text)
-    return F.when(t.rlike(_ISO_DATE_SHAPE), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(_ISO_DATE_SHAPE), F.try_to_date(t, "yyyy-MM-dd"))
