@@ -1,0 +1,54 @@
+"""Per-consumer positions: the largest offset applied per topic partition.
+
+A micro-batch writer skips messages at or below its saved position, so a
+message delivered again in a later micro-batch (same topic, partition and
+offset) is applied once. Positions are saved after the batch's output has
+committed, one small JSON file per epoch.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.sources import storage
+
+
+def load(spark: SparkSession, root: str) -> dict[tuple[str, int], int]:
+    names = [n for n in storage.list_names(spark, f"{root}/_positions") if n.endswith(".json")]
+    if not names:
+        return {}
+    text = storage.read_marker(spark, f"{root}/_positions/{max(names)}")
+    return {(t, int(p)): int(o) for t, p, o in json.loads(text or "[]")}
+
+
+def save(spark: SparkSession, root: str, epoch_id: int, positions: dict[tuple[str, int], int]) -> None:
+    body = json.dumps(sorted([t, p, o] for (t, p), o in positions.items()))
+    storage.create_marker(spark, f"{root}/_positions/{epoch_id:012d}.json", body)
+
+
+def unseen(messages: DataFrame, positions: dict[tuple[str, int], int]) -> DataFrame:
+    """Messages past the saved position of their topic partition.
+
+    The positions table has one row per topic partition, so it is broadcast.
+    """
+    if not positions:
+        return messages
+    spark = messages.sparkSession
+    pos = spark.createDataFrame([(t, p, o) for (t, p), o in positions.items()],
+                                "_topic string, _partition int, _position bigint")
+    j = messages.join(F.broadcast(pos), (messages["topic"] == pos["_topic"])
+                      & (messages["partition"] == pos["_partition"]), "left")
+    return j.where(F.col("_position").isNull() | (F.col("offset") > F.col("_position"))).drop(
+        "_topic", "_partition", "_position")
+
+
+def advance(messages: DataFrame, positions: dict[tuple[str, int], int]) -> dict[tuple[str, int], int]:
+    """Positions moved to the largest offsets in ``messages`` (one row per partition)."""
+    out = dict(positions)
+    for r in messages.groupBy("topic", "partition").agg(F.max("offset").alias("o")).collect():
+        key = (r["topic"], int(r["partition"]))
+        out[key] = max(out.get(key, -1), int(r["o"]))
+    return out
