@@ -15,7 +15,7 @@ from tidemark.operators import cdc, replica
 from tidemark.schemas import DEALS, TableSpec
 from tidemark.session import new_work_dir
 from tidemark.sources.storage import VersionedTable
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, spread
 
 # Time stamped on events made from a table snapshot: 2027-01-01 00:00:00 UTC.
 SNAPSHOT_TS_MS = 1798761600000
@@ -27,7 +27,7 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_messages(spark: SparkSession, data_dir: str, table: str, distinct: bool = True) -> DataFrame:
     """Decoded messages of one table; ``distinct`` drops redelivered copies."""
-    msgs = cdc.for_table(messages(spark, data_dir), table)
+    msgs = spread(cdc.for_table(messages(spark, data_dir), table))
     if distinct:
         msgs = cdc.distinct_messages(msgs)
     return cdc.decode(msgs)
@@ -117,7 +117,7 @@ def replica_drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_replica_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each replica's schema from the events and create absent tables."""
-    msgs = cdc.decode(cdc.distinct_messages(cdc.route(messages(spark, data_dir))))
+    msgs = cdc.decode(cdc.distinct_messages(cdc.route(spread(messages(spark, data_dir)))))
     inferred = cdc.infer_schema(msgs)
     rows = inferred.collect()  # a handful of rows per table
     root = new_work_dir(spark, "replicas")

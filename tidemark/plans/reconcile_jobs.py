@@ -17,7 +17,7 @@ from tidemark.session import new_work_dir
 from tidemark.sources import archive as archive_io
 from tidemark.sources import storage
 from tidemark.sources.storage import VersionedTable
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, spread
 
 # As-of times of the runs these jobs stand for (UTC).
 AS_OF = "2027-01-01 00:00:00"
@@ -29,7 +29,7 @@ TABLES = ("accounts", "products", "sales_teams", "deals")
 
 
 def archive_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archive_io.entries_from_files(read_table(spark, data_dir, "archive_files"))
+    return archive_io.entries_from_files(spread(read_table(spark, data_dir, "archive_files")))
 
 
 def archive_batch_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,3 +20,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan
+    has fewer splits (default: the cluster's default parallelism).
+
+    Used before per-row work that dominates a job, such as parsing JSON: a
+    source with a few large splits would otherwise parse in a few tasks.
+    Round-robin, not by key, so a hot key cannot pile up in one task. A
+    source that is already split finely enough is left alone.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
