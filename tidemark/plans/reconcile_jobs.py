@@ -17,7 +17,7 @@ from tidemark.session import new_work_dir
 from tidemark.sources import archive as archive_io
 from tidemark.sources import storage
 from tidemark.sources.storage import VersionedTable
-from tidemark.sources.tables import read_table, spread
+from tidemark.sources.tables import read_table, spread, table_path
 
 # As-of times of the runs these jobs stand for (UTC).
 AS_OF = "2027-01-01 00:00:00"
@@ -28,8 +28,21 @@ LOOKBACK = 3
 TABLES = ("accounts", "products", "sales_teams", "deals")
 
 
-def archive_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archive_io.entries_from_files(spread(read_table(spark, data_dir, "archive_files")))
+def archive_entries(spark: SparkSession, data_dir: str, batches: list[str] | None = None,
+                    table: str | None = None) -> DataFrame:
+    """Flat archive entries, optionally of some batches (and one table) only.
+
+    The batch (and table) choice becomes ``path`` prefix filters, which reach
+    the Parquet scan, so other batches are neither read nor parsed.
+    """
+    files = read_table(spark, data_dir, "archive_files")
+    if batches is not None:
+        prefixes = [f"{b}/{table}/" if table else f"{b}/" for b in batches]
+        cond = F.lit(False)
+        for p in prefixes:
+            cond = cond | F.col("path").startswith(p)
+        files = files.where(cond)
+    return archive_io.entries_from_files(spread(files))
 
 
 def archive_batch_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +77,9 @@ def batch_as_of(spark: SparkSession, data_dir: str, as_of: str = BATCH_LIST_AS_O
 def _versions(spark: SparkSession, data_dir: str, table: str, as_of: str, lookback: int | None,
               entries: DataFrame | None = None, batch_ids: DataFrame | None = None) -> DataFrame:
     """Newest archived version per dirty-or-not key of ``table`` (see operators.reconcile)."""
-    entries = archive_entries(spark, data_dir) if entries is None else entries
     batch_ids = archive_batch_ids(spark, data_dir) if batch_ids is None else batch_ids
     batches = reconcile.lookback_batches(spark, batch_ids, as_of, lookback)
+    entries = archive_entries(spark, data_dir, batches, table) if entries is None else entries
     return reconcile.newest_versions(entries.where(F.col("source_table") == table), batches)
 
 
@@ -132,22 +145,20 @@ def reconcile_tables(spark: SparkSession, replicas: dict[str, VersionedTable], e
     return counts
 
 
-def import_replicas(spark: SparkSession, data_dir: str, root: str) -> dict[str, VersionedTable]:
-    """Copy the folder's replica tables in as version 1 of versioned tables."""
-    out = {}
-    for name in TABLES:
-        table = VersionedTable(spark, f"{root}/{name}", REPLICAS[name].replica_schema)
-        if table.current_version() == 0:
-            table.commit(read_table(spark, data_dir, name), 0)
-        out[name] = table
-    return out
+def replicas_from(spark: SparkSession, data_dir: str, root: str) -> dict[str, VersionedTable]:
+    """Versioned replica tables under ``root`` that start from the folder's
+    replica tables as version 0 (read in place, not copied)."""
+    return {name: VersionedTable(spark, f"{root}/{name}", REPLICAS[name].replica_schema,
+                                 initial=table_path(data_dir, name)) for name in TABLES}
 
 
 def reconcile_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
                   lookback: int = LOOKBACK) -> DataFrame:
-    replicas = import_replicas(spark, data_dir, new_work_dir(spark, "replicas"))
-    return reconcile_tables(spark, replicas, archive_entries(spark, data_dir),
-                            archive_batch_ids(spark, data_dir), as_of, lookback)
+    replicas = replicas_from(spark, data_dir, new_work_dir(spark, "replicas"))
+    batch_ids = archive_batch_ids(spark, data_dir)
+    batches = reconcile.lookback_batches(spark, batch_ids, as_of, lookback)
+    return reconcile_tables(spark, replicas, archive_entries(spark, data_dir, batches),
+                            batch_ids, as_of, lookback)
 
 
 def nightly_batch(spark: SparkSession, data_dir: str, batch_id: str = archive_jobs.BATCH_ID,
@@ -167,12 +178,13 @@ def nightly_batch(spark: SparkSession, data_dir: str, batch_id: str = archive_jo
         archive_root = f"{root}/archive"
         archive_jobs.archive_log(spark, read_table(spark, data_dir, "change_log"), archive_root,
                                  batch_id, log_table)
-        new_entries = archive_io.entries_from_histories(archive_io.read_archive(spark, archive_root))
-        entries = archive_entries(spark, data_dir).unionByName(new_entries)
         batch_ids = archive_batch_ids(spark, data_dir).unionByName(
             spark.createDataFrame([(b,) for b in archive_io.archive_batches(spark, archive_root)],
                                   "batch_id string"))
-        replicas = import_replicas(spark, data_dir, f"{root}/replicas")
+        batches = reconcile.lookback_batches(spark, batch_ids, as_of, lookback)
+        new_entries = archive_io.entries_from_histories(archive_io.read_archive(spark, archive_root, batches))
+        entries = archive_entries(spark, data_dir, batches).unionByName(new_entries)
+        replicas = replicas_from(spark, data_dir, f"{root}/replicas")
         return reconcile_tables(spark, replicas, entries, batch_ids, as_of, lookback,
                                 tag=f"nightly-{batch_id}")
     finally:

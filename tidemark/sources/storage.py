@@ -80,10 +80,14 @@ def remove_own(spark: SparkSession, path: str) -> None:
 class VersionedTable:
     """An append-only sequence of immutable Parquet versions of one table."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None,
+                 initial: str | None = None):
+        """``initial``: an existing Parquet table read as version 0, so a
+        table can start from data already in place without copying it."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.initial = initial
 
     def versions(self) -> list[int]:
         """Committed version numbers, oldest first."""
@@ -100,17 +104,19 @@ class VersionedTable:
         return found[-1] if found else 0
 
     def version_path(self, version: int) -> str:
+        if version == 0 and self.initial is not None:
+            return self.initial
         return f"{self.path}/v={version:08d}"
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """The given (default: current) version, or None for an empty table."""
         version = self.current_version() if version is None else version
-        if version == 0:
+        if version == 0 and self.initial is None:
             return None
-        reader = self.spark.read
+        df = self.spark.read.parquet(self.version_path(version))
         if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(self.version_path(version))
+            df = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        return df
 
     def tag_version(self, tag: str) -> int | None:
         """The version committed under ``tag`` (for example a stream epoch), if any."""
