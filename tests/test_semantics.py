@@ -292,3 +292,34 @@ def test_repeated_opportunity_fails_the_load_and_writes_nothing(spark):
     assert target.current_version() == 0
     ok = load_jobs.load_deal_file(lines.where("line_no = 1"), dims, target, start_after=41).collect()
     assert [(r.id, r.close_value, str(r.engage_date)) for r in ok] == [(42, Decimal("1.01"), "2024-01-02")]
+
+
+def test_collated_lookup_matches_other_case(spark):
+    deals = spark.createDataFrame([(1, "O1", None, None, "acme", "Won", 1, 2, Decimal("5.00"))], DEALS.schema)
+    dims = [spark.createDataFrame([("Acme",)], "account string"),
+            spark.createDataFrame([], "product string"), spark.createDataFrame([], "sales_agent string")]
+    assert StarSchema(deals, *dims).fact_deals().first().account is None
+    assert StarSchema(deals, *dims, collation="UNICODE_CI_AI").fact_deals().first().account == "Acme"
+
+
+def test_split_frame_reads_schema_id(spark):
+    # A made-up registry frame: magic 0, schema id 258, then the body bytes.
+    framed = spark.createDataFrame([(bytes([0, 0, 0, 1, 2, 7, 8]),), (b"\x00\x01",)], "value binary")
+    rows = cdc.split_frame(framed).collect()
+    assert (rows[0].magic, rows[0].schema_id, bytes(rows[0].body)) == (0, 258, bytes([7, 8]))
+    assert rows[1].schema_id is None
+
+
+def test_collated_reports_group_names_of_one_account(spark):
+    deals = spark.createDataFrame([(1, "O1", None, None, "acme", "Won", 1, 2, Decimal("5.00")),
+                                   (2, "O2", None, None, "Acme", "Won", 1, 2, Decimal("7.00"))], DEALS.schema)
+    dims = [spark.createDataFrame([("Acme", "x")], "account string, sector string"),
+            spark.createDataFrame([], "product string, series string"),
+            spark.createDataFrame([], "sales_agent string, manager string")]
+    from tidemark.operators.reports import REPORTS
+    exact = REPORTS["revenue_by_account"](StarSchema(deals, *dims)).collect()
+    collated = REPORTS["revenue_by_account"](StarSchema(deals, *dims, collation="UNICODE_CI_AI")).collect()
+    assert [tuple(r) for r in exact] == [("Acme", Decimal("7.00"))]
+    assert [tuple(r) for r in collated] == [("Acme", Decimal("12.00"))]
+    sector = REPORTS["revenue_by_sector"](StarSchema(deals, *dims, collation="UNICODE_CI_AI")).collect()
+    assert [tuple(r) for r in sector] == [("x", Decimal("12.00"))]

@@ -119,6 +119,51 @@ def revenue_by_time(star: StarSchema) -> DataFrame:
     return star.deals.agg(_total("close_value"))
 
 
+# For collated stars: (dimension joined on its name, attribute columns kept,
+# group columns, drop rows with a NULL in these fact columns).
+_FACT_FORM = {
+    "revenue_by_account": (None, (), ("account",), ("account",)),
+    "revenue_by_sector": ("accounts", ("sector",), ("sector",), ("account",)),
+    "revenue_by_product": (None, (), ("product",), ("product",)),
+    "revenue_by_product_series": ("products", ("series",), ("product_series",), ("product",)),
+    "revenue_by_product_and_sector": ("accounts", ("sector",), ("product", "sector"), ("product", "account")),
+    "revenue_by_sales_agent": (None, (), ("sales_agent",), ("sales_agent",)),
+    "revenue_by_manager": ("sales_teams", ("manager",), ("manager",), ("sales_agent",)),
+    "revenue_by_day": (None, (), ("engage_date",), ("engage_date",)),
+    "revenue_by_month": (None, (), ("year", "month"), ("engage_date",)),
+    "revenue_by_quarter": (None, (), ("year", "quarter"), ("engage_date",)),
+    "revenue_by_sales_agent_and_time": (None, (), ("sales_agent", "engage_date"), ("sales_agent", "engage_date")),
+}
+_DIM_KEY = {"accounts": "account", "products": "product", "sales_teams": "sales_agent"}
+
+
+def fact_report(star: StarSchema, name: str) -> DataFrame:
+    """A report grouped over the fact itself (used for collated stars, where
+    names that differ in case or accents must fall into one group)."""
+    fact = star.fact_deals()
+    if name == "revenue_by_time":
+        return fact.agg(_total("close_value"))
+    dim, attrs, groups, required = _FACT_FORM[name]
+    rows = fact.where(F.col("close_date").isNotNull())
+    for c in required:
+        rows = rows.where(F.col(c).isNotNull())
+    if dim is not None:
+        key = _DIM_KEY[dim]
+        rows = rows.join(_attributes(star, dim, key, *attrs), key)
+    rows = (rows.withColumn("product_series", F.col("series")) if "series" in attrs else rows)
+    rows = rows.withColumn("year", F.year("engage_date")).withColumn("month", F.month("engage_date")) \
+               .withColumn("quarter", F.quarter("engage_date"))
+    return rows.groupBy(*groups).agg(_total("close_value"))
+
+
+def _collation_aware(name, build):
+    def report(star: StarSchema) -> DataFrame:
+        return fact_report(star, name) if star.collation else build(star)
+    report.__name__ = name
+    report.__doc__ = build.__doc__
+    return report
+
+
 REPORTS = {
     "revenue_by_account": revenue_by_account,
     "revenue_by_sector": revenue_by_sector,
@@ -133,3 +178,4 @@ REPORTS = {
     "revenue_by_sales_agent_and_time": revenue_by_sales_agent_and_time,
     "revenue_by_time": revenue_by_time,
 }
+REPORTS = {name: _collation_aware(name, build) for name, build in REPORTS.items()}

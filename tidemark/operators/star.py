@@ -42,10 +42,22 @@ def names_of(dim: DataFrame, column: str) -> DataFrame:
 
 @dataclass
 class StarSchema:
+    """The four replicas a star is built from.
+
+    ``collation`` (for example ``"UNICODE_CI_AI"``) makes name lookups ignore
+    case and accents the way a collated database column would; by default
+    names compare exactly.
+    """
+
     deals: DataFrame
     accounts: DataFrame
     products: DataFrame
     sales_teams: DataFrame
+    collation: str | None = None
+
+    def key(self, df: DataFrame, column: str):
+        c = df[column]
+        return F.collate(c, self.collation) if self.collation else c
 
     def dimension(self, table: str) -> DataFrame:
         return {"accounts": self.accounts, "products": self.products,
@@ -100,7 +112,7 @@ class StarSchema:
         fact = self.deals
         for column, table in LOOKUPS:
             found = names_of(self.dimension(table), column).withColumnRenamed(column, f"_{column}")
-            fact = fact.join(found, fact[column] == found[f"_{column}"], "left")
+            fact = fact.join(found, self.key(fact, column) == self.key(found, f"_{column}"), "left")
         return fact.select(
             "opportunity_id",
             F.col("_account").alias("account"),
