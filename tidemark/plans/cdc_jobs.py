@@ -241,7 +241,9 @@ WHERE v IS NOT NULL AND (malformed OR reject IS NOT NULL OR (op IN ('c', 'u', 'r
 
 CDC_SNAPSHOT_SQL = f"""
 SELECT id, 'r' AS op, CAST({SNAPSHOT_TS_MS} AS BIGINT) AS ts_ms, 'deals' AS source_table,
-       NULL AS before,
+       CAST(NULL AS STRUCT(id BIGINT, opportunity_id VARCHAR, sales_agent VARCHAR, product VARCHAR,
+                           account VARCHAR, deal_stage VARCHAR, engage_date INTEGER, close_date INTEGER,
+                           close_value DECIMAL(20,2))) AS before,
        struct_pack({', '.join(f'{c} := {c}' for c in _DEAL_FIELDS)}) AS after
 FROM source_deals
 """

@@ -26,13 +26,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files with a header; each declared column is taken by name.
 
     Every cell is read as text first, empty text becomes NULL, then the cell
-    is cast to its declared type.
+    is cast to its declared type (NULL when it does not convert, as in a
+    permissive read).
     """
     raw = spark.read.options(**_OPTIONS).csv(path)
     cols = []
     for f in schema.fields:
         text = F.when(F.col(f"`{f.name}`") != "", F.col(f"`{f.name}`"))
-        cols.append((text if isinstance(f.dataType, T.StringType) else text.cast(f.dataType)).alias(f.name))
+        cols.append((text if isinstance(f.dataType, T.StringType) else text.try_cast(f.dataType)).alias(f.name))
     return raw.select(*cols)
 
 
