@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators import cdc, replica
-from tidemark.schemas import DEALS, TableSpec
+from tidemark.plans.stream_jobs import STREAM_EVENTS_CTE as _STREAM_EVENTS_CTE
+from tidemark.schemas import DEALS, REPLICAS, TableSpec
 from tidemark.session import new_work_dir
 from tidemark.sources.storage import VersionedTable
 from tidemark.sources.tables import read_table, spread
@@ -141,6 +142,7 @@ _INFERRED_TYPES = {"BIGINT": T.LongType(), "DECIMAL(10,2)": T.DecimalType(10, 2)
 
 # Reference SQL --------------------------------------------------------------
 
+
 _DEAL_FIELDS = ("id", "opportunity_id", "sales_agent", "product", "account", "deal_stage",
                 "engage_date", "close_date", "close_value")
 _KNOWN_LIST = "[" + ", ".join(f"'{c}'" for c in _DEAL_FIELDS) + "]"
@@ -273,3 +275,34 @@ FROM deals o FULL OUTER JOIN source_deals n ON o.id = n.id
 WHERE o.id IS NULL OR n.id IS NULL OR NOT ({_SAME})
 GROUP BY 1
 """
+
+
+def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages of the four subscribed tables that cannot be stored, counted
+    per table and reason: the first thing to watch when a replica drifts."""
+    decoded = cdc.decode(cdc.distinct_messages(cdc.route(spread(messages(spark, data_dir)))))
+    parts = [cdc.dead_letters(decoded.where(F.col("table_name") == t), spec).select(
+        F.lit(t).alias("table_name"), "reason") for t, spec in REPLICAS.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("messages"))
+
+DEAD_LETTER_SUMMARY_SQL = _STREAM_EVENTS_CTE.replace("FROM parsed WHERE env IS NOT NULL", "FROM parsed") + """
+SELECT table_name,
+       CASE WHEN env IS NULL THEN 'malformed' WHEN reject IS NOT NULL THEN reject ELSE 'bad_value' END AS reason,
+       count(*) AS messages
+FROM events
+WHERE v IS NOT NULL AND (env IS NULL OR reject IS NOT NULL OR (op IN ('c', 'u', 'r') AND """ + \
+    "(" + " OR ".join(
+        f"(table_name = '{t}' AND (" + " OR ".join(
+            f"(env->>'$.after.{c}' IS NOT NULL AND TRY_CAST(env->>'$.after.{c}' AS {d}) IS NULL)"
+            for c, d in cols) + "))"
+        for t, cols in {
+            "accounts": [("id", "BIGINT"), ("year_established", "INTEGER"), ("revenue", "DECIMAL(20,2)"),
+                         ("employees", "INTEGER")],
+            "products": [("id", "BIGINT"), ("sales_price", "DECIMAL(10,2)")],
+            "sales_teams": [("id", "BIGINT")],
+            "deals": [("id", "BIGINT"), ("engage_date", "INTEGER"), ("close_date", "INTEGER"),
+                      ("close_value", "DECIMAL(20,2)")],
+        }.items()) + ")))\nGROUP BY 1, 2"

@@ -288,3 +288,30 @@ NIGHTLY_BATCH_SQL = _outcome_counts(
       f"SELECT '{archive_jobs.BATCH_ID}', source_table, id, ts_ms, envelope FROM entries)"
     + _versions_cte(NIGHTLY_AS_OF, LOOKBACK, "arch_all",
                     f"UNION SELECT '{archive_jobs.BATCH_ID}' FROM (SELECT 1 FROM change_log LIMIT 1) x") + "\n")
+
+
+def replica_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per replica table: rows, dirty rows, rows never reconciled, and the
+    latest streamed and reconciled change times -- how far the batch layer
+    trails the speed layer."""
+    parts = []
+    for t in TABLES:
+        df = read_table(spark, data_dir, t)
+        parts.append(df.agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.count(F.when(reconcile.is_dirty(), 1)).alias("dirty_rows"),
+            F.count(F.when(F.col("batch_ts").isNull(), 1)).alias("never_reconciled"),
+            F.max("stream_ts").alias("last_stream_ts"),
+            F.max("batch_ts").alias("last_batch_ts"),
+        ).select(F.lit(t).alias("table_name"), "*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+REPLICA_FRESHNESS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, "
+    f"count(*) FILTER (WHERE batch_ts IS NULL OR stream_ts > batch_ts) AS dirty_rows, "
+    f"count(*) FILTER (WHERE batch_ts IS NULL) AS never_reconciled, "
+    f"max(stream_ts) AS last_stream_ts, max(batch_ts) AS last_batch_ts FROM {t}" for t in TABLES)
