@@ -64,13 +64,18 @@ class StarSchema:
                 "sales_teams": self.sales_teams}[table]
 
     def check_keys(self) -> "StarSchema":
-        """Fail if any account, product or agent name occurs twice."""
-        dups = None
+        """Fail if any account, product or agent name occurs twice.
+
+        One aggregation over the three name columns together (one shuffle),
+        stopping at the first duplicate found.
+        """
+        names = None
         for column, table in LOOKUPS:
-            d = (duplicate_names(self.dimension(table), column)
-                 .select(F.lit(table).alias("table_name"), F.col(column).alias("name")))
-            dups = d if dups is None else dups.unionByName(d)
-        found = dups.limit(1).collect()
+            n = self.dimension(table).select(F.lit(table).alias("table_name"), F.col(column).alias("name"))
+            names = n if names is None else names.unionByName(n)
+        found = (names.where(F.col("name").isNotNull()).groupBy("table_name", "name")
+                 .agg(F.count(F.lit(1)).alias("occurrences"))
+                 .where(F.col("occurrences") > 1).limit(1).collect())
         if found:
             raise DuplicateDimensionKeyError(
                 f"{found[0]['table_name']}: name {found[0]['name']!r} occurs more than once")

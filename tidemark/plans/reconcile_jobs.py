@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import reconcile
 from tidemark.plans import archive_jobs
 from tidemark.schemas import CHANGE_LOG_SCHEMA, DEALS, REPLICAS
-from tidemark.session import new_work_dir
+from tidemark.session import new_work_dir, run_concurrently
 from tidemark.sources import archive as archive_io
 from tidemark.sources import storage
 from tidemark.sources.storage import VersionedTable
@@ -125,24 +125,24 @@ def reconcile_tables(spark: SparkSession, replicas: dict[str, VersionedTable], e
     ``(table_name, outcome, row_count)``.
     """
     batches = reconcile.lookback_batches(spark, batch_ids, as_of, lookback)
-    counts = None
-    for name, table in replicas.items():
+
+    def one_table(name: str, table: VersionedTable) -> list:
         spec = REPLICAS[name]
         base = table.current_version()
         versions = reconcile.typed_versions(
             reconcile.newest_versions(entries.where(F.col("source_table") == name), batches), spec)
         labeled = reconcile.label(table.read(base), versions, spec).persist()
         try:
-            done = table.tag_version(tag) if tag else None
-            if done is None:
+            if not tag or table.tag_version(tag) is None:
                 table.commit(reconcile.apply_labeled(labeled, spec), base, tag=tag)
-            part = (labeled.groupBy("outcome").agg(F.count(F.lit(1)).alias("row_count"))
+            return (labeled.groupBy("outcome").agg(F.count(F.lit(1)).alias("row_count"))
                     .select(F.lit(name).alias("table_name"), "outcome", "row_count").collect())
         finally:
             labeled.unpersist()
-        rows = spark.createDataFrame(part, "table_name string, outcome string, row_count bigint")
-        counts = rows if counts is None else counts.unionByName(rows)
-    return counts
+
+    results = run_concurrently({name: (lambda n=name, t=table: one_table(n, t)) for name, table in replicas.items()})
+    rows = [r for name in replicas for r in results[name]]
+    return spark.createDataFrame(rows, "table_name string, outcome string, row_count bigint")
 
 
 def replicas_from(spark: SparkSession, data_dir: str, root: str) -> dict[str, VersionedTable]:

@@ -56,3 +56,17 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A path for a new, uniquely named folder under the shared root."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
+    """Run independent driver-side steps (each submitting its own Spark jobs)
+    from several threads, so small per-table jobs share the cluster instead
+    of queueing; returns each task's result by name and re-raises the first
+    failure."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
