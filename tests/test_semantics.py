@@ -323,3 +323,24 @@ def test_collated_reports_group_names_of_one_account(spark):
     assert [tuple(r) for r in collated] == [("Acme", Decimal("12.00"))]
     sector = REPORTS["revenue_by_sector"](StarSchema(deals, *dims, collation="UNICODE_CI_AI")).collect()
     assert [tuple(r) for r in sector] == [("x", Decimal("12.00"))]
+
+
+def test_failed_write_releases_its_claim(spark):
+    table = VersionedTable(spark, new_work_dir(spark, "failing"), SMALL.schema)
+    bad = spark.createDataFrame([("x",)], "v string").select(F.col("v").cast("int").alias("id"), "v")
+    with pytest.raises(Exception):
+        table.commit(bad, 0)
+    assert table.current_version() == 0
+    table.commit(spark.createDataFrame([(1, "a")], SMALL.schema), 0)
+    assert table.current_version() == 1
+
+
+def test_same_tag_takes_over_an_unfinished_claim(spark):
+    from tidemark.sources import storage
+    table = VersionedTable(spark, new_work_dir(spark, "replayed"), SMALL.schema)
+    storage.create_marker(spark, f"{table.path}/v=00000001.claim", "epoch-7")
+    with pytest.raises(TableMovedError):
+        table.commit(spark.createDataFrame([(1, "a")], SMALL.schema), 0, tag="epoch-8")
+    table.commit(spark.createDataFrame([(1, "a")], SMALL.schema), 0, tag="epoch-7")
+    assert table.current_version() == 2 and table.tag_version("epoch-7") == 2
+    assert [tuple(r) for r in table.read().collect()] == [(1, "a")]

@@ -99,7 +99,8 @@ class VersionedTable:
         return found
 
     def current_version(self) -> int:
-        """Latest committed version, 0 if the table has none yet."""
+        """Latest committed version, 0 if the table has none yet (numbers of
+        abandoned, unfinished versions are skipped)."""
         found = self.versions()
         return found[-1] if found else 0
 
@@ -127,14 +128,29 @@ class VersionedTable:
         """Write ``df`` as version ``base + 1`` in one write and return it.
 
         Fails with ``TableMovedError`` when that number is already claimed,
-        i.e. when another writer committed on top of ``base`` first.
+        i.e. when another writer committed on top of ``base`` first. A
+        writer whose write fails releases its claim and partial folder. A
+        claim left unfinished under the same ``tag`` (the same stream epoch
+        replayed after a crash) is not a move: that version stays behind,
+        invisible without its ``_SUCCESS`` marker, and the writer claims the
+        next number instead.
         """
         version = base + 1
-        if not create_marker(self.spark, f"{self.path}/v={version:08d}.claim", tag or "claim"):
+        claim = f"{self.path}/v={version:08d}.claim"
+        target = self.version_path(version)
+        if not create_marker(self.spark, claim, tag or "claim"):
+            unfinished = not exists(self.spark, f"{target}/_SUCCESS")
+            if tag and unfinished and read_marker(self.spark, claim) == tag:
+                return self.commit(df, version, tag)
             raise TableMovedError(f"{self.path} moved past version {base}")
         if self.schema is not None:
             df = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
-        df.write.mode("errorifexists").parquet(self.version_path(version))
+        try:
+            df.write.mode("errorifexists").parquet(target)
+        except Exception:
+            remove_own(self.spark, target)
+            remove_own(self.spark, claim)
+            raise
         if tag is not None:
             create_marker(self.spark, f"{self.path}/_tags/{tag}", str(version))
         return version
