@@ -77,6 +77,33 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` to ``path`` unless a committed write is already there.
+
+    Replaying the same write is a no-op; a folder left unfinished by an
+    earlier attempt is left alone and this attempt writes beside it (readers
+    take only committed folders, see ``committed_folders``). Nothing is
+    deleted or overwritten. Returns whether anything was written.
+    """
+    import uuid
+
+    if exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return False
+    target = path if not exists(df.sparkSession, path) else f"{path}.attempt-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(target)
+    return True
+
+
+def committed_folders(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
+    """Folders directly under ``root`` named ``prefix...`` with a ``_SUCCESS``
+    marker, at most one per name (an attempt folder stands in for its name)."""
+    chosen: dict[str, str] = {}
+    for name in list_names(spark, root):
+        if name.startswith(prefix) and exists(spark, f"{root}/{name}/_SUCCESS"):
+            chosen.setdefault(name.split(".attempt-", 1)[0], f"{root}/{name}")
+    return [chosen[k] for k in sorted(chosen)]
+
+
 class VersionedTable:
     """An append-only sequence of immutable Parquet versions of one table."""
 
