@@ -85,14 +85,20 @@ event = st.tuples(st.integers(0, 5), st.sampled_from(["c", "u", "r", "d"]), st.i
        st.lists(st.tuples(st.integers(0, 5), st.integers(0, 9), st.one_of(st.none(), st.integers(0, 9))),
                 max_size=4, unique_by=lambda r: r[0]))
 def test_apply_equals_one_at_a_time(spark, raw, parts, start):
+    for limit in (None, 100):
+        check_apply(spark, raw, parts, start, limit)
+
+
+def check_apply(spark, raw, parts, start, limit):
     rows = [(k, "s", ts, bts) for k, ts, bts in start]
     events = [(k, i, op, ts, v) for i, (k, op, ts, v) in enumerate(raw)]
     size = max(1, -(-len(events) // parts))
     batches = [events[i:i + size] for i in range(0, len(events), size)] or [[]]
     current = replica_rows(spark, rows)
     for b in batches:
-        current = spark.createDataFrame(replica.apply_changes(current, events_df(spark, b), SMALL).collect(),
-                                        current.schema)
+        current = spark.createDataFrame(
+            replica.apply_changes(current, events_df(spark, b), SMALL, broadcast_limit=limit).collect(),
+            current.schema)
     assert as_dict(current) == model(rows, batches)
 
 
