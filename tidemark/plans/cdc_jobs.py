@@ -34,10 +34,12 @@ def table_messages(spark: SparkSession, data_dir: str, table: str, distinct: boo
     return cdc.decode(msgs)
 
 
-def commit_replica(spark: SparkSession, df: DataFrame, spec: TableSpec, purpose: str) -> DataFrame:
-    """Write ``df`` as the first version of a new replica table and read it back."""
+def commit_replica(spark: SparkSession, current: DataFrame, events: DataFrame, spec: TableSpec,
+                   purpose: str) -> DataFrame:
+    """Apply ``events`` to ``current``, commit the result as the first version
+    of a new replica table and read it back."""
     table = VersionedTable(spark, new_work_dir(spark, purpose), spec.replica_schema)
-    table.commit(df, table.current_version())
+    replica.commit_changes(table, current, events, spec, table.current_version())
     return table.read()
 
 
@@ -82,8 +84,8 @@ def cdc_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the deal change stream to the deal replica and commit the result."""
-    result = replica.apply_changes(read_table(spark, data_dir, "deals"), _deal_events(spark, data_dir), DEALS)
-    return commit_replica(spark, result, DEALS, "replica-deals")
+    return commit_replica(spark, read_table(spark, data_dir, "deals"), _deal_events(spark, data_dir), DEALS,
+                          "replica-deals")
 
 
 def cdc_snapshot(spark: SparkSession, data_dir: str, ts_ms: int = SNAPSHOT_TS_MS) -> DataFrame:
@@ -95,8 +97,7 @@ def bootstrap_replica(spark: SparkSession, data_dir: str, ts_ms: int = SNAPSHOT_
     events = cdc.snapshot_events(read_table(spark, data_dir, "source_deals"), DEALS, ts_ms, "deals")
     events = events.select(F.col("id").alias("key_id"), F.lit(0).cast("bigint").alias("seq"),
                            "op", "ts_ms", "after")
-    result = replica.apply_changes(replica.empty_replica(spark, DEALS), events, DEALS)
-    return commit_replica(spark, result, DEALS, "replica-deals")
+    return commit_replica(spark, replica.empty_replica(spark, DEALS), events, DEALS, "replica-deals")
 
 
 def cdc_diff(spark: SparkSession, data_dir: str, ts_ms: int = SNAPSHOT_TS_MS) -> DataFrame:
