@@ -96,9 +96,10 @@ def check_apply(spark, raw, parts, start, limit):
     batches = [events[i:i + size] for i in range(0, len(events), size)] or [[]]
     current = replica_rows(spark, rows)
     for b in batches:
+        latest = replica.latest_per_key(events_df(spark, b)).persist()
         current = spark.createDataFrame(
-            replica.apply_changes(current, events_df(spark, b), SMALL, broadcast_limit=limit).collect(),
-            current.schema)
+            replica.merge_latest(current, latest, SMALL, broadcast_limit=limit).collect(), current.schema)
+        latest.unpersist()
     assert as_dict(current) == model(rows, batches)
 
 

@@ -139,6 +139,21 @@ def upsert_reject_reason(env: str | Column, spec: TableSpec) -> Column:
             .when(upsert & bad_value(after, spec), F.lit(REASON_BAD_VALUE)))
 
 
+def rejected_upsert(env: str | Column, spec: TableSpec,
+                    reasons: tuple[str, ...] = (REASON_UNKNOWN_COLUMN, REASON_TOO_LONG)) -> Column:
+    """True for an upsert that one of ``reasons`` (unknown_column, too_long,
+    bad_value) rejects; a direct test rather than a reason label."""
+    e = _col(env)
+    after = e["after"]
+    checks = {REASON_UNKNOWN_COLUMN: lambda: F.size(unknown_fields(after, spec)) > 0,
+              REASON_TOO_LONG: lambda: too_long(after, spec),
+              REASON_BAD_VALUE: lambda: bad_value(after, spec)}
+    hit = F.lit(False)
+    for r in reasons:
+        hit = hit | checks[r]()
+    return e["op"].isin(*UPSERT_OPS) & hit
+
+
 def encode_image(image: str | Column, spec: TableSpec) -> Column:
     """A typed image as a struct ready for JSON: decimals become text."""
     s = _col(image)

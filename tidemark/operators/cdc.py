@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.envelope import (
     DELETE_OP, UPSERT_OPS, encode_envelope, envelope_fields, message_key_id, raw_envelope,
-    typed_image,
-    upsert_reject_reason,
+    rejected_upsert, typed_image, upsert_reject_reason,
 )
 from tidemark.schemas import TableSpec
 
@@ -59,12 +58,15 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 def with_envelope(df: DataFrame, text: str, name: str = "env") -> DataFrame:
     """Add the parsed envelope of the text column ``text`` as ``name``.
 
-    The text is parsed once per row: the parse sits in a one-element
-    ``explode``, which later filters on envelope fields cannot be pushed
-    below, so the optimizer never copies the parse into them.
+    The text is parsed once per row, and the envelope struct is built once
+    from that parse: each sits in a one-element ``explode``, which later
+    filters on envelope fields cannot be pushed below, so the optimizer never
+    copies the parse (or the struct's expressions) into them; downstream
+    references are plain field reads.
     """
     parsed = df.withColumn("_raw", F.explode(F.array(raw_envelope(text))))
-    return parsed.withColumn(name, envelope_fields("_raw", text)).drop("_raw")
+    built = parsed.withColumn(name, F.explode(F.array(envelope_fields("_raw", text))))
+    return built.drop("_raw")
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -121,11 +123,9 @@ def applicable_events(decoded: DataFrame, spec: TableSpec,
 
     Returns ``key_id``, ``seq`` (the offset), ``op``, ``ts_ms``, typed ``after``.
     """
-    rejected = list(rejected)
     e = F.col("env")
-    reason = upsert_reject_reason(e, spec)
     keep = (e.isNotNull() & ~e["malformed"] & e["op"].isin(*UPSERT_OPS, DELETE_OP)
-            & (reason.isNull() | ~reason.isin(*rejected)))
+            & ~rejected_upsert(e, spec, tuple(rejected)))
     return decoded.where(keep).select(
         "key_id", F.col("offset").alias("seq"), e["op"].alias("op"), e["ts_ms"].alias("ts_ms"),
         typed_image(e["after"], spec).alias("after"))

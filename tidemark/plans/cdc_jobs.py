@@ -18,6 +18,8 @@ from tidemark.session import new_work_dir
 from tidemark.sources.storage import VersionedTable
 from tidemark.sources.tables import read_table, spread
 
+# The columns that identify one message.
+_MESSAGE_ID = ("topic", "partition", "offset")
 # Time stamped on events made from a table snapshot: 2027-01-01 00:00:00 UTC.
 SNAPSHOT_TS_MS = 1798761600000
 
@@ -28,7 +30,7 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_messages(spark: SparkSession, data_dir: str, table: str, distinct: bool = True) -> DataFrame:
     """Decoded messages of one table; ``distinct`` drops redelivered copies."""
-    msgs = spread(cdc.for_table(messages(spark, data_dir), table))
+    msgs = spread(cdc.for_table(messages(spark, data_dir), table), *_MESSAGE_ID)
     if distinct:
         msgs = cdc.distinct_messages(msgs)
     return cdc.decode(msgs)
@@ -119,7 +121,7 @@ def replica_drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_replica_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each replica's schema from the events and create absent tables."""
-    msgs = cdc.decode(cdc.distinct_messages(cdc.route(spread(messages(spark, data_dir)))))
+    msgs = cdc.decode(cdc.distinct_messages(cdc.route(spread(messages(spark, data_dir), *_MESSAGE_ID))))
     inferred = cdc.infer_schema(msgs)
     rows = inferred.collect()  # a handful of rows per table
     root = new_work_dir(spark, "replicas")
@@ -281,7 +283,7 @@ GROUP BY 1
 def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages of the four subscribed tables that cannot be stored, counted
     per table and reason: the first thing to watch when a replica drifts."""
-    decoded = cdc.decode(cdc.distinct_messages(cdc.route(spread(messages(spark, data_dir)))))
+    decoded = cdc.decode(cdc.distinct_messages(cdc.route(spread(messages(spark, data_dir), *_MESSAGE_ID))))
     parts = [cdc.dead_letters(decoded.where(F.col("table_name") == t), spec).select(
         F.lit(t).alias("table_name"), "reason") for t, spec in REPLICAS.items()]
     out = parts[0]

@@ -42,7 +42,7 @@ def archive_entries(spark: SparkSession, data_dir: str, batches: list[str] | Non
         for p in prefixes:
             cond = cond | F.col("path").startswith(p)
         files = files.where(cond)
-    return archive_io.entries_from_files(spread(files))
+    return archive_io.entries_from_files(spread(files, "path"))
 
 
 def archive_batch_ids(spark: SparkSession, data_dir: str) -> DataFrame:
