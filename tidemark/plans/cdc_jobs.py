@@ -143,7 +143,7 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> Versio
 _INFERRED_TYPES = {"BIGINT": T.LongType(), "DECIMAL(10,2)": T.DecimalType(10, 2), "STRING": T.StringType()}
 
 
-# Reference SQL --------------------------------------------------------------
+# The same results in plain SQL (run in DuckDB by the tests) ------------------
 
 
 _DEAL_FIELDS = ("id", "opportunity_id", "sales_agent", "product", "account", "deal_stage",

@@ -191,7 +191,7 @@ def nightly_batch(spark: SparkSession, data_dir: str, batch_id: str = archive_jo
         storage.remove_own(spark, lock)
 
 
-# Reference SQL --------------------------------------------------------------
+# The same results in plain SQL (run in DuckDB by the tests) ------------------
 
 _ENTRIES = archive_jobs.ARCHIVE_SCAN_SQL.replace("WITH files AS", "files AS").rsplit("SELECT batch_id, source_table, id, CAST", 1)[0]
 

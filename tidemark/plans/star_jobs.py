@@ -122,7 +122,7 @@ def star_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-# Reference SQL --------------------------------------------------------------
+# The same results in plain SQL (run in DuckDB by the tests) ------------------
 
 FACT_DEALS_SQL = """
 SELECT d.opportunity_id, a.account, p.product, t.sales_agent, d.deal_stage,
