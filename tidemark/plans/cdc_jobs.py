@@ -25,6 +25,7 @@ SNAPSHOT_TS_MS = 1798761600000
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's raw change messages."""
     return read_table(spark, data_dir, "change_messages")
 
 
@@ -46,16 +47,19 @@ def commit_replica(spark: SparkSession, current: DataFrame, events: DataFrame, s
 
 
 def route_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages of the included database and subscribed tables, each once, labelled with its table."""
     routed = cdc.route(cdc.distinct_messages(messages(spark, data_dir)))
     return routed.select("topic", "partition", "offset", "table_name")
 
 
 def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal messages decoded into key, op, time, source and typed images; malformed values flagged."""
     decoded = table_messages(spark, data_dir, "deals").where(F.col("value").isNotNull())
     return cdc.decoded_events(decoded, DEALS)
 
 
 def classify_ops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each parsable deal event with the action its op implies: upsert, delete or ignore."""
     return cdc.classify(table_messages(spark, data_dir, "deals"))
 
 
@@ -74,10 +78,12 @@ def _deal_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deal replica after its upsert events (last arrival wins, no delete applied)."""
     return replica.upsert(read_table(spark, data_dir, "deals"), _deal_events(spark, data_dir), DEALS)
 
 
 def cdc_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deal replica without the rows that delete events name."""
     decoded = table_messages(spark, data_dir, "deals", distinct=False)
     e = F.col("env")
     deletes = decoded.where(e.isNotNull() & ~e["malformed"]).select("key_id", e["op"].alias("op"))
@@ -91,6 +97,7 @@ def cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_snapshot(spark: SparkSession, data_dir: str, ts_ms: int = SNAPSHOT_TS_MS) -> DataFrame:
+    """Every source deal as a snapshot-read event, for bootstrapping a replica."""
     return cdc.snapshot_events(read_table(spark, data_dir, "source_deals"), DEALS, ts_ms, "deals")
 
 
@@ -103,12 +110,14 @@ def bootstrap_replica(spark: SparkSession, data_dir: str, ts_ms: int = SNAPSHOT_
 
 
 def cdc_diff(spark: SparkSession, data_dir: str, ts_ms: int = SNAPSHOT_TS_MS) -> DataFrame:
+    """The create, update and delete events that turn the deal replica into the source table."""
     old = read_table(spark, data_dir, "deals").select(*DEALS.names)
     new = read_table(spark, data_dir, "source_deals").select(*DEALS.names)
     return cdc.diff_events(old, new, DEALS, ts_ms)
 
 
 def envelope_encode(spark: SparkSession, data_dir: str, ts_ms: int = SNAPSHOT_TS_MS) -> DataFrame:
+    """Snapshot events of the source deals serialized as JSON envelopes."""
     return cdc.encode_events(cdc_snapshot(spark, data_dir, ts_ms), DEALS)
 
 

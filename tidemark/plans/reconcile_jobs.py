@@ -46,11 +46,13 @@ def archive_entries(spark: SparkSession, data_dir: str, batches: list[str] | Non
 
 
 def archive_batch_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch folder named in each archive file's path."""
     files = read_table(spark, data_dir, "archive_files")
     return files.select(F.split("path", "/")[0].alias("batch_id"))
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per replica table."""
     parts = [read_table(spark, data_dir, t).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(t).alias("table_name"), "row_count") for t in TABLES]
     out = parts[0]
@@ -60,6 +62,7 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dirty_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replica rows changed by the stream since they were last reconciled."""
     parts = [reconcile.dirty_rows(read_table(spark, data_dir, t)).select(F.lit(t).alias("table_name"), "id")
              for t in TABLES]
     out = parts[0]
@@ -70,6 +73,7 @@ def dirty_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_as_of(spark: SparkSession, data_dir: str, as_of: str = BATCH_LIST_AS_OF,
                 n: int = LOOKBACK) -> DataFrame:
+    """The ``n`` latest valid archive batches strictly before ``as_of``, ranked newest first."""
     batches = reconcile.lookback_batches(spark, archive_batch_ids(spark, data_dir), as_of, n)
     return reconcile.ranked_batches(spark, batches)
 
@@ -91,22 +95,26 @@ def _dirty_deal_versions(spark: SparkSession, data_dir: str, as_of: str, lookbac
 
 def newest_batch_per_key(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
                          lookback: int = LOOKBACK) -> DataFrame:
+    """For each dirty deal, the newest look-back batch holding its history."""
     return _dirty_deal_versions(spark, data_dir, as_of, lookback).select("id", "batch_id")
 
 
 def latest_version(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
                    lookback: int = LOOKBACK) -> DataFrame:
+    """For each dirty deal, the archived version reconciliation would use, with its typed image."""
     return reconcile.typed_versions(_dirty_deal_versions(spark, data_dir, as_of, lookback), DEALS)
 
 
 def guarded_update(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
                    lookback: int = LOOKBACK) -> DataFrame:
+    """The deal replica after the guarded update from the archive (never inserts or deletes)."""
     versions = reconcile.typed_versions(_versions(spark, data_dir, "deals", as_of, lookback), DEALS)
     return reconcile.guarded_update(read_table(spark, data_dir, "deals"), versions, DEALS)
 
 
 def reconcile_audit(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
                     lookback: int = LOOKBACK) -> DataFrame:
+    """Each deal's reconciliation outcome: clean, missing, deleted_upstream, stale or applied."""
     versions = reconcile.typed_versions(_versions(spark, data_dir, "deals", as_of, lookback), DEALS)
     labeled = reconcile.label(read_table(spark, data_dir, "deals"), versions, DEALS)
     return labeled.select("id", "outcome")
@@ -154,6 +162,7 @@ def replicas_from(spark: SparkSession, data_dir: str, root: str) -> dict[str, Ve
 
 def reconcile_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
                   lookback: int = LOOKBACK) -> DataFrame:
+    """Reconcile all four replicas against the archive, commit new versions, count outcomes."""
     replicas = replicas_from(spark, data_dir, new_work_dir(spark, "replicas"))
     batch_ids = archive_batch_ids(spark, data_dir)
     batches = reconcile.lookback_batches(spark, batch_ids, as_of, lookback)

@@ -17,36 +17,44 @@ from tidemark.sources.tables import read_table
 
 
 def load_star(spark: SparkSession, data_dir: str, check_keys: bool = True) -> StarSchema:
+    """The star's four replicas from a data folder, optionally after the duplicate-name guard."""
     star = StarSchema(*(read_table(spark, data_dir, t)
                         for t in ("deals", "accounts", "products", "sales_teams")))
     return star.check_keys() if check_keys else star
 
 
 def dim_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account dimension: every account row's customer attributes."""
     return load_star(spark, data_dir, check_keys=False).dim_account()
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product dimension: every product row."""
     return load_star(spark, data_dir, check_keys=False).dim_product()
 
 
 def dim_sales_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales-team dimension: every agent row with manager and office."""
     return load_star(spark, data_dir, check_keys=False).dim_sales_team()
 
 
 def dim_deal_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct deal stages that occur (NULL included)."""
     return load_star(spark, data_dir, check_keys=False).dim_deal_stage()
 
 
 def dim_engage_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct engage dates with year, month, day, quarter and weekday."""
     return load_star(spark, data_dir, check_keys=False).dim_engage_date()
 
 
 def dim_close_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct close dates with year, month, day, quarter and weekday."""
     return load_star(spark, data_dir, check_keys=False).dim_close_date()
 
 
 def fact_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per deal with exact-match dimension names and real dates."""
     return load_star(spark, data_dir).fact_deals()
 
 
