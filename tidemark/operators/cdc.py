@@ -181,8 +181,10 @@ def infer_schema(decoded: DataFrame) -> DataFrame:
     BIGINT; all numbers with some fraction give DECIMAL(10,2); anything else,
     all-NULL included, gives STRING. ``stream_ts`` and ``batch_ts`` follow.
     """
-    after_json = F.coalesce(F.get_json_object("value_text", "$.payload.after"),
-                            F.get_json_object("value_text", "$.after"))
+    # Bare envelopes are the common case: their path is tried first, and the
+    # wrapped path only when it finds nothing.
+    after_json = F.coalesce(F.get_json_object("value_text", "$.after"),
+                            F.get_json_object("value_text", "$.payload.after"))
     e = F.col("env")
     images = (decoded.where(e.isNotNull() & ~e["malformed"] & e["after"].isNotNull())
               .select("table_name", F.from_json(after_json, "map<string,variant>").alias("img"))

@@ -132,13 +132,13 @@ def infer_replica_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each replica's schema from the events and create absent tables."""
     msgs = cdc.decode(cdc.distinct_messages(cdc.route(spread(messages(spark, data_dir), *_MESSAGE_ID))))
     inferred = cdc.infer_schema(msgs)
-    rows = inferred.collect()  # a handful of rows per table
+    rows = inferred.collect()  # one row per table and column
     root = new_work_dir(spark, "replicas")
     for table in sorted({r.table_name for r in rows}):
         cols = sorted((r for r in rows if r.table_name == table), key=lambda r: r.position)
         schema = T.StructType([T.StructField(r.column_name, _INFERRED_TYPES[r.data_type]) for r in cols])
         ensure_table(spark, f"{root}/{table}", schema)
-    return inferred
+    return spark.createDataFrame(rows, inferred.schema)
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> VersionedTable:
