@@ -127,9 +127,14 @@ class VersionedTable:
 
     def current_version(self) -> int:
         """Latest committed version, 0 if the table has none yet (numbers of
-        abandoned, unfinished versions are skipped)."""
-        found = self.versions()
-        return found[-1] if found else 0
+        abandoned, unfinished versions are skipped). One folder listing, then
+        ``_SUCCESS`` checks from the newest down -- usually just one."""
+        numbers = sorted((int(m.group(1)) for m in map(_VERSION.match, list_names(self.spark, self.path)) if m),
+                         reverse=True)
+        for number in numbers:
+            if exists(self.spark, f"{self.version_path(number)}/_SUCCESS"):
+                return number
+        return 0
 
     def version_path(self, version: int) -> str:
         if version == 0 and self.initial is not None:
