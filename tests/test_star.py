@@ -11,7 +11,7 @@ MODELS = ["dim_account", "dim_product", "dim_sales_team", "dim_deal_stage", "dim
           "revenue_by_product", "revenue_by_product_series", "revenue_by_product_and_sector",
           "revenue_by_sales_agent", "revenue_by_manager", "revenue_by_day", "revenue_by_month",
           "revenue_by_quarter", "revenue_by_sales_agent_and_time", "revenue_by_time",
-          "star_data_tests"]
+          "star_data_tests", "publish_views"]
 
 
 @pytest.mark.parametrize("name", MODELS)

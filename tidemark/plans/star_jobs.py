@@ -202,3 +202,7 @@ UNION ALL SELECT 'dim_account', 'account', 'not_null', (SELECT count(*) FROM acc
 UNION ALL SELECT 'dim_close_date', 'close_date', 'unique', 0
 UNION ALL SELECT 'dim_close_date', 'close_date', 'not_null', 0
 """
+
+PUBLISH_VIEWS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS model, count(*) AS row_count FROM ({globals()[name.upper() + '_SQL']}) m"
+    for name in MODEL_NAMES)
