@@ -318,3 +318,24 @@ WHERE v IS NOT NULL AND (env IS NULL OR reject IS NOT NULL OR (op IN ('c', 'u',
             "deals": [("id", "BIGINT"), ("engage_date", "INTEGER"), ("close_date", "INTEGER"),
                       ("close_value", "DECIMAL(20,2)")],
         }.items()) + ")))\nGROUP BY 1, 2"
+
+
+def _typed_image_sql(field: str) -> str:
+    return (f"CASE WHEN json_type(env, '$.{field}') = 'OBJECT' THEN struct_pack("
+            + ", ".join(f"{c} := {_typed_field(field, c)}" for c in _DEAL_FIELDS) + ") END")
+
+
+def _typed_field(image: str, column: str) -> str:
+    types = {"id": "BIGINT", "engage_date": "INTEGER", "close_date": "INTEGER", "close_value": "DECIMAL(20,2)"}
+    expr = f"env->>'$.{image}.{column}'"
+    return f"TRY_CAST({expr} AS {types[column]})" if column in types else expr
+
+
+ENVELOPE_DECODE_SQL = _DEAL_MESSAGES_CTE + f"""
+SELECT partition, "offset", key_id, op, CAST(env->>'ts_ms' AS BIGINT) AS ts_ms,
+       env->>'$.source.table' AS source_table,
+       {_typed_image_sql('before')} AS before,
+       {_typed_image_sql('after')} AS after,
+       malformed
+FROM flagged WHERE v IS NOT NULL
+"""
