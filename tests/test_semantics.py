@@ -351,3 +351,12 @@ def test_same_tag_takes_over_an_unfinished_claim(spark):
     table.commit(spark.createDataFrame([(1, "a")], SMALL.schema), 0, tag="epoch-7")
     assert table.current_version() == 2 and table.tag_version("epoch-7") == 2
     assert [tuple(r) for r in table.read().collect()] == [(1, "a")]
+
+
+def test_second_nightly_run_waits_for_the_first(spark, sf0001):
+    from tidemark.plans import reconcile_jobs
+    from tidemark.sources import storage
+    root = new_work_dir(spark, "nightly-test")
+    assert storage.create_marker(spark, f"{root}/_running", "other run")
+    with pytest.raises(RuntimeError):
+        reconcile_jobs.nightly_batch(spark, sf0001, root=root)

@@ -171,14 +171,16 @@ def reconcile_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
 
 
 def nightly_batch(spark: SparkSession, data_dir: str, batch_id: str = archive_jobs.BATCH_ID,
-                  as_of: str = NIGHTLY_AS_OF, lookback: int = LOOKBACK) -> DataFrame:
+                  as_of: str = NIGHTLY_AS_OF, lookback: int = LOOKBACK, root: str | None = None) -> DataFrame:
     """Archive the change log as a new batch, then reconcile the four replicas.
 
-    One run at a time: the run holds a lock file in its working folder.
-    Both steps are safe to retry: the batch folder is rewritten whole and
-    each commit is tagged with the batch id.
+    ``root`` holds the archive, the change-log versions and the replica
+    versions across runs (a fresh folder when omitted). One run at a time: a
+    run holds ``<root>/_running`` while it works and a second run fails.
+    Both steps are safe to retry: a rewritten batch supersedes the earlier
+    revision and each replica commit is tagged with the batch id.
     """
-    root = new_work_dir(spark, "nightly")
+    root = root.rstrip("/") if root else new_work_dir(spark, "nightly")
     lock = f"{root}/_running"
     if not storage.create_marker(spark, lock, batch_id):
         raise RuntimeError(f"another nightly run holds {lock}")
