@@ -339,3 +339,33 @@ SELECT partition, "offset", key_id, op, CAST(env->>'ts_ms' AS BIGINT) AS ts_ms,
        malformed
 FROM flagged WHERE v IS NOT NULL
 """
+
+INFER_REPLICA_SCHEMA_SQL = _STREAM_EVENTS_CTE.replace("FROM parsed WHERE env IS NOT NULL", "FROM parsed") + """
+, images AS (
+  SELECT table_name, env->'after' AS a, row_number() OVER () AS img
+  FROM events WHERE env IS NOT NULL AND json_type(env, '$.after') = 'OBJECT'
+), per_table AS (
+  SELECT table_name, count(*) AS n FROM images GROUP BY 1
+), fields AS (
+  SELECT table_name, img, a, unnest(json_keys(a)) AS k, unnest(range(len(json_keys(a)))) AS pos FROM images
+), kinds AS (
+  SELECT table_name, k, pos, json_type(a, '$."' || k || '"') AS t FROM fields
+), stats AS (
+  SELECT table_name, k, count(*) AS seen, min(pos) AS pos,
+         count(*) FILTER (WHERE t IN ('BIGINT', 'UBIGINT')) AS ints,
+         count(*) FILTER (WHERE t = 'DOUBLE') AS fracs,
+         count(*) FILTER (WHERE t NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')) AS others
+  FROM kinds GROUP BY 1, 2
+), cols AS (
+  SELECT s.table_name, s.k AS column_name,
+         CASE WHEN others = 0 AND fracs = 0 AND ints > 0 THEN 'BIGINT'
+              WHEN others = 0 AND fracs > 0 THEN 'DECIMAL(10,2)' ELSE 'STRING' END AS data_type,
+         CAST(row_number() OVER (PARTITION BY s.table_name ORDER BY s.pos, s.k) AS INTEGER) AS position
+  FROM stats s JOIN per_table p ON p.table_name = s.table_name WHERE s.seen = p.n
+)
+SELECT table_name, position, column_name, data_type, position = 1 AS is_key FROM cols
+UNION ALL
+SELECT table_name, CAST(max(position) + 1 AS INTEGER), 'stream_ts', 'BIGINT', false FROM cols GROUP BY table_name
+UNION ALL
+SELECT table_name, CAST(max(position) + 2 AS INTEGER), 'batch_ts', 'BIGINT', false FROM cols GROUP BY table_name
+"""
