@@ -4,7 +4,8 @@ from tidemark.plans import cdc_jobs
 from tests.oracle import assert_same
 
 JOBS = ["route_tables", "envelope_decode", "classify_ops", "cdc_apply", "cdc_upsert", "cdc_delete", "cdc_dead_letters",
-        "cdc_snapshot", "bootstrap_replica", "cdc_diff", "replica_drift_summary", "infer_replica_schema"]
+        "cdc_snapshot", "bootstrap_replica", "cdc_diff", "replica_drift_summary", "infer_replica_schema",
+        "envelope_encode"]
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -369,3 +369,12 @@ SELECT table_name, CAST(max(position) + 1 AS INTEGER), 'stream_ts', 'BIGINT', fa
 UNION ALL
 SELECT table_name, CAST(max(position) + 2 AS INTEGER), 'batch_ts', 'BIGINT', false FROM cols GROUP BY table_name
 """
+
+_ENCODED_AFTER = "struct_pack(" + ", ".join(
+    f"{c} := CAST({c} AS VARCHAR)" if c == "close_value" else f"{c} := {c}" for c in _DEAL_FIELDS) + ")"
+ENVELOPE_ENCODE_SQL = f"""
+SELECT id, CAST(to_json(struct_pack(before := NULL, after := {_ENCODED_AFTER},
+                                    source := struct_pack("table" := 'deals'), op := 'r',
+                                    ts_ms := CAST({SNAPSHOT_TS_MS} AS BIGINT))) AS VARCHAR) AS envelope
+FROM source_deals
+"""
