@@ -7,6 +7,8 @@ log as a new batch, then reconciles against the archive including it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,7 +122,8 @@ def reconcile_audit(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
     return labeled.select("id", "outcome")
 
 
-def reconcile_tables(spark: SparkSession, replicas: dict[str, VersionedTable], entries: DataFrame,
+def reconcile_tables(spark: SparkSession, replicas: dict[str, VersionedTable],
+                     entries: DataFrame | Callable[[str], DataFrame],
                      batch_ids: DataFrame, as_of: str, lookback: int | None = LOOKBACK,
                      tag: str | None = None) -> DataFrame:
     """Reconcile each replica against the archive and commit a new version.
@@ -130,15 +133,19 @@ def reconcile_tables(spark: SparkSession, replicas: dict[str, VersionedTable], e
     if another writer committed since this run read the table -- and count
     the outcomes. A run tagged ``tag`` that already committed a table skips
     it, so a retried run does not apply twice. Returns
-    ``(table_name, outcome, row_count)``.
+    ``(table_name, outcome, row_count)``. ``entries`` is the flat archive,
+    or a function giving one table's entries (so each table reads only its
+    own archive files).
     """
     batches = reconcile.lookback_batches(spark, batch_ids, as_of, lookback)
 
+    def entries_of(name: str) -> DataFrame:
+        return entries(name) if callable(entries) else entries.where(F.col("source_table") == name)
+
     def one_table(name: str, table: VersionedTable) -> list:
         spec = REPLICAS[name]
         base = table.current_version()
-        versions = reconcile.typed_versions(
-            reconcile.newest_versions(entries.where(F.col("source_table") == name), batches), spec)
+        versions = reconcile.typed_versions(reconcile.newest_versions(entries_of(name), batches), spec)
         labeled = reconcile.label(table.read(base), versions, spec).persist()
         try:
             if not tag or table.tag_version(tag) is None:
@@ -166,7 +173,7 @@ def reconcile_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
     replicas = replicas_from(spark, data_dir, new_work_dir(spark, "replicas"))
     batch_ids = archive_batch_ids(spark, data_dir)
     batches = reconcile.lookback_batches(spark, batch_ids, as_of, lookback)
-    return reconcile_tables(spark, replicas, archive_entries(spark, data_dir, batches),
+    return reconcile_tables(spark, replicas, lambda t: archive_entries(spark, data_dir, batches, t),
                             batch_ids, as_of, lookback)
 
 
@@ -194,7 +201,11 @@ def nightly_batch(spark: SparkSession, data_dir: str, batch_id: str = archive_jo
                                   "batch_id string"))
         batches = reconcile.lookback_batches(spark, batch_ids, as_of, lookback)
         new_entries = archive_io.entries_from_histories(archive_io.read_archive(spark, archive_root, batches))
-        entries = archive_entries(spark, data_dir, batches).unionByName(new_entries)
+
+        def entries(table: str) -> DataFrame:
+            return archive_entries(spark, data_dir, batches, table).unionByName(
+                new_entries.where(F.col("source_table") == table))
+
         replicas = replicas_from(spark, data_dir, f"{root}/replicas")
         return reconcile_tables(spark, replicas, entries, batch_ids, as_of, lookback,
                                 tag=f"nightly-{batch_id}")
