@@ -120,7 +120,7 @@ def test_bad_last_event_keeps_earlier_image_and_dead_letters_it(spark):
         message(1, {"before": None, "after": deal(1), "op": "c", "ts_ms": 1}, 0),
         message(1, {"before": None, "after": deal(1, "Lost", discount_rate="0.1"), "op": "u", "ts_ms": 2}, 1),
         message(1, {"payload": {"after": deal(1, "x" * 300), "op": "u", "ts_ms": 3}}, 2),
-        message(2, '{"after": {"id": 2', 3),               # truncated JSON
+        message(2, '{"after": {"id": 2', 3),               # made-up truncated JSON
         message(3, {"after": None, "op": "t", "ts_ms": 4}, 4),
         message(4, None, 5),                                # tombstone
     ], MESSAGE_SCHEMA)

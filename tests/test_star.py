@@ -34,6 +34,7 @@ def test_publish_views_counts_every_model(spark, sf0001):
 
 
 def test_duplicate_dimension_name_fails(spark):
+    # Made-up rows: one deal and an account name that occurs twice.
     deals = spark.createDataFrame(
         [(1, "O1", "A", "P", "Acme", "Won", 17226, 17240, Decimal("10.00"))],
         "id long, opportunity_id string, sales_agent string, product string, account string, "
