@@ -1,0 +1,3 @@
+"""DataFrame-to-DataFrame operators: change decoding and replica merges,
+the change log, reconciliation, constraint checks, surrogate keys, the star
+schema and its revenue reports. None reads or writes storage by itself."""
