@@ -300,24 +300,32 @@ def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         out = out.unionByName(p)
     return out.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("messages"))
 
-DEAD_LETTER_SUMMARY_SQL = _STREAM_EVENTS_CTE.replace("FROM parsed WHERE env IS NOT NULL", "FROM parsed") + """
-SELECT table_name,
-       CASE WHEN env IS NULL THEN 'malformed' WHEN reject IS NOT NULL THEN reject ELSE 'bad_value' END AS reason,
-       count(*) AS messages
-FROM events
-WHERE v IS NOT NULL AND (env IS NULL OR reject IS NOT NULL OR (op IN ('c', 'u', 'r') AND """ + \
-    "(" + " OR ".join(
-        f"(table_name = '{t}' AND (" + " OR ".join(
-            f"(env->>'$.after.{c}' IS NOT NULL AND TRY_CAST(env->>'$.after.{c}' AS {d}) IS NULL)"
-            for c, d in cols) + "))"
-        for t, cols in {
-            "accounts": [("id", "BIGINT"), ("year_established", "INTEGER"), ("revenue", "DECIMAL(20,2)"),
-                         ("employees", "INTEGER")],
-            "products": [("id", "BIGINT"), ("sales_price", "DECIMAL(10,2)")],
-            "sales_teams": [("id", "BIGINT")],
-            "deals": [("id", "BIGINT"), ("engage_date", "INTEGER"), ("close_date", "INTEGER"),
-                      ("close_value", "DECIMAL(20,2)")],
-        }.items()) + ")))\nGROUP BY 1, 2"
+_BAD_VALUE_TYPES = {
+    "accounts": [("id", "BIGINT"), ("year_established", "INTEGER"), ("revenue", "DECIMAL(20,2)"),
+                 ("employees", "INTEGER")],
+    "products": [("id", "BIGINT"), ("sales_price", "DECIMAL(10,2)")],
+    "sales_teams": [("id", "BIGINT")],
+    "deals": [("id", "BIGINT"), ("engage_date", "INTEGER"), ("close_date", "INTEGER"),
+              ("close_value", "DECIMAL(20,2)")],
+}
+_BAD_VALUE = "(" + " OR ".join(
+    f"(table_name = '{t}' AND (" + " OR ".join(
+        f"(env->>'$.after.{c}' IS NOT NULL AND TRY_CAST(env->>'$.after.{c}' AS {d}) IS NULL)" for c, d in cols)
+    + "))" for t, cols in _BAD_VALUE_TYPES.items()) + ")"
+
+# Every message of the four subscribed tables that cannot be stored, with
+# the first reason that applies.
+DEAD_LETTERS_CTE = _STREAM_EVENTS_CTE.replace("FROM parsed WHERE env IS NOT NULL", "FROM parsed") + f""",
+letters AS (
+  SELECT table_name, partition, "offset", v AS value,
+         CASE WHEN env IS NULL THEN 'malformed' WHEN reject IS NOT NULL THEN reject ELSE 'bad_value' END AS reason
+  FROM events
+  WHERE v IS NOT NULL AND (env IS NULL OR reject IS NOT NULL OR (op IN ('c', 'u', 'r') AND {_BAD_VALUE}))
+)
+"""
+
+DEAD_LETTER_SUMMARY_SQL = DEAD_LETTERS_CTE + """
+SELECT table_name, reason, count(*) AS messages FROM letters GROUP BY 1, 2"""
 
 
 def _typed_image_sql(field: str) -> str:
@@ -378,3 +386,6 @@ SELECT id, CAST(to_json(struct_pack(before := NULL, after := {_ENCODED_AFTER},
                                     ts_ms := CAST({SNAPSHOT_TS_MS} AS BIGINT))) AS VARCHAR) AS envelope
 FROM source_deals
 """
+
+STREAM_DEAD_LETTERS_SQL = DEAD_LETTERS_CTE + """
+SELECT table_name, partition, "offset", reason, value FROM letters"""
