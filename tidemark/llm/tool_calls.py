@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.storage import stored
+
 # JSON Schema type names and the variant types that satisfy them
 _TYPES = {"string": "STRING", "boolean": "BOOLEAN", "integer": "BIGINT",
           "number": "BIGINT|DOUBLE|FLOAT|DECIMAL.*", "array": "ARRAY<.*", "object": "OBJECT<.*"}
@@ -86,20 +88,21 @@ def _steps(calls: DataFrame) -> DataFrame:
     level adds nothing uses itself, at some remove: step -1. One job per level of
     the longest chain."""
     known = calls.select("conv_id", "call_id").distinct()
-    uses = (calls.select("conv_id", "call_id", F.explode("after").alias("used")).distinct()
-            .join(known.withColumnRenamed("call_id", "used"), ["conv_id", "used"])).checkpoint()
+    uses = stored(calls.select("conv_id", "call_id", F.explode("after").alias("used")).distinct()
+            .join(known.withColumnRenamed("call_id", "used"), ["conv_id", "used"]), "call-uses")
     waiting = uses.select("conv_id", "call_id").distinct()
     level = 1
     done = known.join(waiting, ["conv_id", "call_id"], "left_anti").limit(0).withColumn("step", F.lit(0))
-    open_uses = uses.join(waiting.withColumnRenamed("call_id", "used"), ["conv_id", "used"], "left_semi").checkpoint()
+    open_uses = stored(uses.join(waiting.withColumnRenamed("call_id", "used"), ["conv_id", "used"],
+                                 "left_semi"), "call-uses")
     while not waiting.isEmpty():
         blocked = open_uses.select("conv_id", "call_id").distinct()
-        ready = waiting.join(blocked, ["conv_id", "call_id"], "left_anti").checkpoint()
+        ready = stored(waiting.join(blocked, ["conv_id", "call_id"], "left_anti"), "call-steps")
         if ready.isEmpty():
             return done.unionByName(waiting.withColumn("step", F.lit(-1)))
         done = done.unionByName(ready.withColumn("step", F.lit(level)))
-        waiting = waiting.join(ready, ["conv_id", "call_id"], "left_anti").checkpoint()
-        open_uses = open_uses.join(ready.withColumnRenamed("call_id", "used"), ["conv_id", "used"],
-                                   "left_anti").checkpoint()
+        waiting = stored(waiting.join(ready, ["conv_id", "call_id"], "left_anti"), "call-steps")
+        open_uses = stored(open_uses.join(ready.withColumnRenamed("call_id", "used"), ["conv_id", "used"],
+                                          "left_anti"), "call-uses")
         level += 1
     return done
