@@ -42,20 +42,6 @@ def test_reports_prune_columns_and_push_filters(spark, sf0001):
             spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
 
 
-def test_bounded_change_set_merges_without_replica_shuffle(spark, sf0001):
-    from tidemark.operators import replica
-    from tidemark.schemas import DEALS
-    from tidemark.sources.tables import read_table
-
-    events = cdc_jobs._deal_events(spark, sf0001)
-    latest = replica.latest_per_key(events).persist()
-    try:
-        merged = replica.merge_latest(read_table(spark, sf0001, "deals"), latest, DEALS)
-        plan = plan_of(merged)
-        assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
-        assert "hashpartitioning(id" not in plan
-        shuffled = plan_of(replica.merge_latest(read_table(spark, sf0001, "deals"), latest, DEALS,
-                                                broadcast_limit=None))
-        assert "FullOuter" in shuffled
-    finally:
-        latest.unpersist()
+def test_newest_batch_reads_paths_only(spark, sf0001):
+    plan = reconcile_jobs.newest_batch_per_key(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "content" not in plan

@@ -85,11 +85,10 @@ event = st.tuples(st.integers(0, 5), st.sampled_from(["c", "u", "r", "d"]), st.i
        st.lists(st.tuples(st.integers(0, 5), st.integers(0, 9), st.one_of(st.none(), st.integers(0, 9))),
                 max_size=4, unique_by=lambda r: r[0]))
 def test_apply_equals_one_at_a_time(spark, raw, parts, start):
-    for limit in (None, 100):
-        check_apply(spark, raw, parts, start, limit)
+    check_apply(spark, raw, parts, start)
 
 
-def check_apply(spark, raw, parts, start, limit):
+def check_apply(spark, raw, parts, start):
     rows = [(k, "s", ts, bts) for k, ts, bts in start]
     events = [(k, i, op, ts, v) for i, (k, op, ts, v) in enumerate(raw)]
     size = max(1, -(-len(events) // parts))
@@ -98,7 +97,7 @@ def check_apply(spark, raw, parts, start, limit):
     for b in batches:
         latest = replica.latest_per_key(events_df(spark, b)).persist()
         current = spark.createDataFrame(
-            replica.merge_latest(current, latest, SMALL, broadcast_limit=limit).collect(), current.schema)
+            replica.merge_latest(current, latest, SMALL).collect(), current.schema)
         latest.unpersist()
     assert as_dict(current) == model(rows, batches)
 

@@ -20,7 +20,7 @@ _FIELDS = ("before map<string,string>, after map<string,string>, "
            "source struct<db:string,table:string,ts_ms:bigint>, op string, ts_ms bigint")
 _PAYLOAD = ("payload struct<before:map<string,string>,after:map<string,string>,"
             "source:struct<db:string,table:string,ts_ms:bigint>,op:string,ts_ms:bigint>")
-_RAW_SCHEMA = f"{_FIELDS}, {_PAYLOAD}, _corrupt string"
+_RAW_SCHEMA = f"{_FIELDS}, {_PAYLOAD}"
 
 UPSERT_OPS = ("c", "u", "r")
 DELETE_OP = "d"
@@ -37,9 +37,16 @@ def _col(c: str | Column) -> Column:
 
 
 def raw_envelope(text: str | Column) -> Column:
-    """The JSON parse of envelope text, bare and wrapped fields side by side."""
-    return F.from_json(_col(text), _RAW_SCHEMA,
-                       {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    """The JSON parse of envelope text, bare and wrapped fields side by side.
+    A field whose value does not convert is NULL; the others keep theirs."""
+    return F.from_json(_col(text), _RAW_SCHEMA)
+
+
+def is_json_object(text: str | Column) -> Column:
+    """Whether the whole text is one JSON object, with nothing after it."""
+    t = _col(text)
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))).eqNullSafe(F.lit(1))
+    return F.json_object_keys(t).isNotNull() & alone
 
 
 def envelope_fields(raw: str | Column, text: str | Column) -> Column:
@@ -52,7 +59,7 @@ def envelope_fields(raw: str | Column, text: str | Column) -> Column:
     """
     r, t = _col(raw), _col(text)
     wrapped = r["payload"].isNotNull()
-    malformed = r.isNull() | r["_corrupt"].isNotNull()
+    malformed = ~is_json_object(t)
 
     def pick(field: str) -> Column:
         return F.when(malformed, F.lit(None)).when(wrapped, r["payload"][field]).otherwise(r[field])
@@ -68,13 +75,10 @@ def envelope_fields(raw: str | Column, text: str | Column) -> Column:
     ))
 
 
-def parse_envelope(text: str | Column) -> Column:
-    """``envelope_fields`` of ``raw_envelope``, as one expression.
-
-    Prefer ``tidemark.operators.cdc.decode`` on DataFrames: it parses each
-    value once even when later filters read many fields.
-    """
-    return envelope_fields(raw_envelope(text), text)
+def bare_envelope(text: str | Column) -> Column:
+    """Envelope text without the ``payload`` wrapper that some producers add."""
+    t = _col(text)
+    return F.coalesce(F.get_json_object(t, "$.payload"), t)
 
 
 def message_key_id(key: str | Column) -> Column:
@@ -127,7 +131,8 @@ def bad_value(image: str | Column, spec: TableSpec) -> Column:
 def upsert_reject_reason(env: str | Column, spec: TableSpec) -> Column:
     """Why an event cannot be stored, or NULL when it can (or is not an upsert).
 
-    First match wins: malformed, unknown_column, too_long, bad_value.
+    First match wins: malformed, unknown_column, too_long, bad_value. An
+    upsert without an ``after`` image has nothing to store: bad_value.
     Deletes, unknown ops and tombstones are never rejected.
     """
     e = _col(env)
@@ -136,21 +141,22 @@ def upsert_reject_reason(env: str | Column, spec: TableSpec) -> Column:
     return (F.when(e["malformed"], F.lit(REASON_MALFORMED))
             .when(upsert & (F.size(unknown_fields(after, spec)) > 0), F.lit(REASON_UNKNOWN_COLUMN))
             .when(upsert & too_long(after, spec), F.lit(REASON_TOO_LONG))
-            .when(upsert & bad_value(after, spec), F.lit(REASON_BAD_VALUE)))
+            .when(upsert & (after.isNull() | bad_value(after, spec)), F.lit(REASON_BAD_VALUE)))
 
 
 def rejected_upsert(env: str | Column, spec: TableSpec,
                     reasons: tuple[str, ...] = (REASON_UNKNOWN_COLUMN, REASON_TOO_LONG)) -> Column:
-    """True for an upsert that one of ``reasons`` (unknown_column, too_long,
-    bad_value) rejects; a direct test rather than a reason label."""
+    """True for an upsert without an ``after`` image, or that one of ``reasons``
+    (unknown_column, too_long, bad_value) rejects; a direct test rather than a
+    reason label."""
     e = _col(env)
     after = e["after"]
     checks = {REASON_UNKNOWN_COLUMN: lambda: F.size(unknown_fields(after, spec)) > 0,
               REASON_TOO_LONG: lambda: too_long(after, spec),
               REASON_BAD_VALUE: lambda: bad_value(after, spec)}
-    hit = F.lit(False)
+    hit = after.isNull()
     for r in reasons:
-        hit = hit | checks[r]()
+        hit = hit | F.coalesce(checks[r](), F.lit(False))
     return e["op"].isin(*UPSERT_OPS) & hit
 
 

@@ -16,7 +16,7 @@ from tidemark.functions.dates import strict_iso_date
 from tidemark.schemas import DEAL_STAGES, STRING_WIDTH
 
 # A plain decimal: optional sign, digits, optional point followed by digits.
-PLAIN_DECIMAL = r"^[+-]?\d+(\.\d+)?$"
+PLAIN_DECIMAL = r"^[+-]?\d+(\.\d+)?\z"
 MAX_INTEGER_DIGITS = 18
 
 
@@ -91,7 +91,8 @@ def amount_to_cents(text: str | Column) -> Column:
     """A plain decimal rounded half up to cents as decimal(20,2); NULL if it
     is not one or has over 18 digits before the point after rounding."""
     t = _col(text)
-    wide = t.try_cast("decimal(38,18)")
+    # only the third decimal decides the rounding, so the rest is cut, not rounded first
+    wide = F.regexp_replace(t, r"(\.\d{3})\d+\z", "$1").try_cast("decimal(38,18)")
     cents = F.round(wide, 2)
     fits = cents.isNotNull() & (F.abs(cents) < F.lit(10 ** MAX_INTEGER_DIGITS))
     return F.when(t.rlike(PLAIN_DECIMAL) & fits, cents.cast("decimal(20,2)"))

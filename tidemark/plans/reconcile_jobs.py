@@ -97,8 +97,13 @@ def _dirty_deal_versions(spark: SparkSession, data_dir: str, as_of: str, lookbac
 
 def newest_batch_per_key(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
                          lookback: int = LOOKBACK) -> DataFrame:
-    """For each dirty deal, the newest look-back batch holding its history."""
-    return _dirty_deal_versions(spark, data_dir, as_of, lookback).select("id", "batch_id")
+    """For each dirty deal, the newest look-back batch that has a file for it,
+    whatever the file holds: only paths are read."""
+    batches = reconcile.lookback_batches(spark, archive_batch_ids(spark, data_dir), as_of, lookback)
+    held = archive_io.archived_keys(read_table(spark, data_dir, "archive_files")).where(
+        (F.col("source_table") == "deals") & F.col("batch_id").isin(*batches))
+    return (held.groupBy("id").agg(F.max("batch_id").alias("batch_id"))
+            .join(reconcile.dirty_rows(read_table(spark, data_dir, "deals")), "id", "left_semi"))
 
 
 def latest_version(spark: SparkSession, data_dir: str, as_of: str = AS_OF,

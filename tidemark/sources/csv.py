@@ -2,7 +2,8 @@
 
 Columns bind by header name, not position. Cells keep their text exactly:
 leading and trailing blanks survive, quotes, commas and line breaks inside a
-cell are quoted, and an empty cell (quoted or not) reads as NULL.
+cell are quoted. An empty cell reads as NULL; a quoted empty cell does too,
+unless ``keep_empty`` is set.
 """
 
 from __future__ import annotations
@@ -22,17 +23,21 @@ _OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, keep_empty: bool = False) -> DataFrame:
     """Read CSV files with a header; each declared column is taken by name.
 
-    Every cell is read as text first, empty text becomes NULL, then the cell
+    Every cell is read as text first, empty text becomes NULL (with
+    ``keep_empty`` only where the cell is not quoted), then the cell
     is cast to its declared type (NULL when it does not convert, as in a
     permissive read).
     """
-    raw = spark.read.options(**_OPTIONS).csv(path)
+    # what an unquoted empty cell reads as, to tell it from a quoted one
+    unquoted = {"nullValue": "\0"} if keep_empty else {}
+    raw = spark.read.options(**_OPTIONS, **unquoted).csv(path)
     cols = []
     for f in schema.fields:
-        text = F.when(F.col(f"`{f.name}`") != "", F.col(f"`{f.name}`"))
+        cell = F.col(f"`{f.name}`")
+        text = cell if keep_empty else F.when(cell != "", cell)
         cols.append((text if isinstance(f.dataType, T.StringType) else text.try_cast(f.dataType)).alias(f.name))
     return raw.select(*cols)
 
