@@ -7,12 +7,14 @@ log as a new batch, then reconciles against the archive including it.
 
 from __future__ import annotations
 
+import json
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import reconcile
+from tidemark.operators import changelog, reconcile
 from tidemark.plans import archive_jobs
 from tidemark.schemas import CHANGE_LOG_SCHEMA, DEALS, REPLICAS
 from tidemark.session import new_work_dir, run_concurrently
@@ -149,14 +151,18 @@ def reconcile_tables(spark: SparkSession, replicas: dict[str, VersionedTable],
 
     def one_table(name: str, table: VersionedTable) -> list:
         spec = REPLICAS[name]
+        counted = tag and storage.read_marker(spark, f"{table.path}/_counts/{tag}")
+        if counted and table.tag_version(tag) is not None:
+            return [tuple(r) for r in json.loads(counted)]
         base = table.current_version()
         versions = reconcile.typed_versions(reconcile.newest_versions(entries_of(name), batches), spec)
         labeled = reconcile.label(table.read(base), versions, spec).persist()
         try:
-            if not tag or table.tag_version(tag) is None:
-                table.commit(reconcile.apply_labeled(labeled, spec), base, tag=tag)
-            return (labeled.groupBy("outcome").agg(F.count(F.lit(1)).alias("row_count"))
-                    .select(F.lit(name).alias("table_name"), "outcome", "row_count").collect())
+            counts = [(name, r["outcome"], r["count"]) for r in labeled.groupBy("outcome").count().collect()]
+            if tag:
+                storage.create_marker(spark, f"{table.path}/_counts/{tag}", json.dumps(counts))
+            table.commit(reconcile.apply_labeled(labeled, spec), base, tag=tag)
+            return counts
         finally:
             labeled.unpersist()
 
@@ -183,41 +189,60 @@ def reconcile_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
 
 
 def nightly_batch(spark: SparkSession, data_dir: str, batch_id: str = archive_jobs.BATCH_ID,
-                  as_of: str = NIGHTLY_AS_OF, lookback: int = LOOKBACK, root: str | None = None) -> DataFrame:
+                  as_of: str = NIGHTLY_AS_OF, lookback: int = LOOKBACK, root: str | None = None,
+                  attempts: int = 3, wait_s: float = 10) -> DataFrame:
     """Archive the change log as a new batch, then reconcile the four replicas.
 
     ``root`` holds the archive, the change-log versions and the replica
     versions across runs (a fresh folder when omitted). One run at a time: a
     run holds ``<root>/_running`` while it works and a second run fails.
-    Both steps are safe to retry: a rewritten batch supersedes the earlier
-    revision and each replica commit is tagged with the batch id.
+    The log starts as the data folder's and loses what each night archives. A
+    failed night is tried again, up to ``attempts`` times: a batch that was written
+    is not written again, and each replica commit is tagged with the batch id and
+    keeps its counts, so the result is that of an undisturbed night.
     """
     root = root.rstrip("/") if root else new_work_dir(spark, "nightly")
     lock = f"{root}/_running"
     if not storage.create_marker(spark, lock, batch_id):
         raise RuntimeError(f"another nightly run holds {lock}")
     try:
-        log_table = VersionedTable(spark, f"{root}/change_log", CHANGE_LOG_SCHEMA)
-        archive_root = f"{root}/archive"
-        archive_jobs.archive_log(spark, read_table(spark, data_dir, "change_log"), archive_root,
-                                 batch_id, log_table)
-        batch_ids = archive_batch_ids(spark, data_dir).unionByName(
-            spark.createDataFrame([(b,) for b in archive_io.archive_batches(spark, archive_root)],
-                                  "batch_id string"))
-        batches = reconcile.lookback_batches(spark, batch_ids, as_of, lookback)
-        new_entries = archive_io.entries_from_histories(archive_io.read_archive(spark, archive_root, batches))
-
-        def entries(table: str) -> DataFrame:
-            return archive_entries(spark, data_dir, batches, table).unionByName(
-                new_entries.where(F.col("source_table") == table))
-
-        replicas = replicas_from(spark, data_dir, f"{root}/replicas")
-        return reconcile_tables(spark, replicas, entries, batch_ids, as_of, lookback,
-                                tag=f"nightly-{batch_id}")
+        for attempt in range(1, attempts + 1):
+            try:
+                return _one_night(spark, data_dir, batch_id, as_of, lookback, root)
+            except Exception:
+                if attempt == attempts:
+                    raise
+                time.sleep(wait_s)
     finally:
         storage.remove_own(spark, lock)
 
 
+def _one_night(spark: SparkSession, data_dir: str, batch_id: str, as_of: str, lookback: int, root: str) -> DataFrame:
+    log_table = VersionedTable(spark, f"{root}/change_log", CHANGE_LOG_SCHEMA,
+                               initial=table_path(data_dir, "change_log"))
+    archive_root = f"{root}/archive"
+    if batch_id in archive_io.archive_batches(spark, archive_root):
+        # written by an attempt that may not have got as far as evicting
+        done = archive_io.entries_from_histories(archive_io.read_archive(spark, archive_root, [batch_id]))
+        log_table.commit(changelog.evict(log_table.read(), done.select("source_table", "id", "ts_ms")),
+                         log_table.current_version())
+    else:
+        archive_jobs.archive_log(spark, log_table.read(), archive_root, batch_id, log_table)
+    batch_ids = archive_batch_ids(spark, data_dir).unionByName(
+        spark.createDataFrame([(b,) for b in archive_io.archive_batches(spark, archive_root)],
+                              "batch_id string"))
+    batches = reconcile.lookback_batches(spark, batch_ids, as_of, lookback)
+    new_entries = archive_io.entries_from_histories(archive_io.read_archive(spark, archive_root, batches))
+
+    def entries(table: str) -> DataFrame:
+        return archive_entries(spark, data_dir, batches, table).unionByName(
+            new_entries.where(F.col("source_table") == table))
+
+    replicas = replicas_from(spark, data_dir, f"{root}/replicas")
+    return reconcile_tables(spark, replicas, entries, batch_ids, as_of, lookback,
+                            tag=f"nightly-{batch_id}")
+
+
 # The same results in plain SQL (run in DuckDB by the tests) ------------------
 
 _ENTRIES = archive_jobs.ARCHIVE_SCAN_SQL.replace("WITH files AS", "files AS").rsplit("SELECT batch_id, source_table, id, CAST", 1)[0]
