@@ -28,13 +28,10 @@ def assign_ids(df: DataFrame, order_by: str, start_after: int = 0, id_column: st
                .withColumn("_mono", F.monotonically_increasing_id())
                .checkpoint())
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"), F.min("_mono").alias("first"))
-    offsets, total = {}, 0
-    for row in sorted(counts.collect(), key=lambda r: r["_pid"]):
-        offsets[row["_pid"]] = (total, row["first"])
+    offsets, total = [], start_after + 1
+    for row in counts.orderBy("_pid").collect():
+        offsets.append((row["_pid"], total - row["first"]))
         total += row["n"]
-    if not offsets:
-        return ordered.drop("_pid", "_mono").withColumn(id_column, F.lit(None).cast("bigint"))
-    table = F.create_map(*[x for pid, (off, first) in offsets.items()
-                           for x in (F.lit(pid), F.lit(start_after + off - first + 1))])
-    return ordered.withColumn(id_column, (table[F.col("_pid")] + F.col("_mono")).cast("bigint")).drop(
-        "_pid", "_mono")
+    # one row per partition, so small at any size of the table
+    shifts = F.broadcast(spark.createDataFrame(offsets, "_pid int, _shift bigint"))
+    return ordered.join(shifts, "_pid").select(*df.columns, (F.col("_mono") + F.col("_shift")).alias(id_column))
