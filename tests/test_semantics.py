@@ -356,6 +356,6 @@ def test_second_nightly_run_waits_for_the_first(spark, sf0001):
     from tidemark.plans import reconcile_jobs
     from tidemark.sources import storage
     root = new_work_dir(spark, "nightly-test")
-    assert storage.create_marker(spark, f"{root}/_running", "other run")
+    assert storage.create_marker(spark, f"{root}/_running/2027_01_01_07_00_00.other")
     with pytest.raises(RuntimeError):
         reconcile_jobs.nightly_batch(spark, sf0001, root=root)

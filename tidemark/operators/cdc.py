@@ -117,6 +117,14 @@ def dead_letters(decoded: DataFrame, spec: TableSpec) -> DataFrame:
             .select("partition", "offset", "reason", F.col("value_text").alias("value")))
 
 
+def dead_letters_by_table(decoded: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
+    """The dead letters of several tables in one pass, each judged by its table's rules."""
+    reason = F.coalesce(*[F.when(F.col("table_name") == name, upsert_reject_reason("env", spec))
+                          for name, spec in specs.items()])
+    return (decoded.where(F.col("env").isNotNull()).withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("table_name", "partition", "offset", "reason", F.col("value_text").alias("value")))
+
+
 def applicable_events(decoded: DataFrame, spec: TableSpec,
                       rejected: Iterable[str] = ("unknown_column", "too_long")) -> DataFrame:
     """Events a replica applies: parsable, op c/u/r/d, upserts not rejected.

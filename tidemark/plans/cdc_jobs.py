@@ -15,11 +15,10 @@ from tidemark.operators import cdc, replica
 from tidemark.plans.stream_jobs import STREAM_EVENTS_CTE as _STREAM_EVENTS_CTE
 from tidemark.schemas import DEALS, REPLICAS, TableSpec
 from tidemark.session import new_work_dir
+from tidemark.sources import storage
 from tidemark.sources.storage import VersionedTable
-from tidemark.sources.tables import read_table, spread
+from tidemark.sources.tables import read_table
 
-# The columns that identify one message.
-_MESSAGE_ID = ("topic", "partition", "offset")
 # Time stamped on events made from a table snapshot: 2027-01-01 00:00:00 UTC.
 SNAPSHOT_TS_MS = 1798761600000
 
@@ -31,7 +30,7 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_messages(spark: SparkSession, data_dir: str, table: str, distinct: bool = True) -> DataFrame:
     """Decoded messages of one table; ``distinct`` drops redelivered copies."""
-    msgs = spread(cdc.for_table(messages(spark, data_dir), table), *_MESSAGE_ID)
+    msgs = cdc.for_table(messages(spark, data_dir), table)
     if distinct:
         msgs = cdc.distinct_messages(msgs)
     return cdc.decode(msgs)
@@ -63,10 +62,16 @@ def classify_ops(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.classify(table_messages(spark, data_dir, "deals"))
 
 
-def cdc_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the deal messages that cannot be stored to a dead-letter table."""
+def cdc_dead_letters(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append the deal messages that cannot be stored to a dead-letter table.
+
+    ``target`` is the table's folder (a new one when omitted). Messages that it
+    already has are not appended again, so a repeated run adds nothing."""
     letters = cdc.dead_letters(table_messages(spark, data_dir, "deals"), DEALS)
-    path = new_work_dir(spark, "dead-letters-deals")
+    path = target or new_work_dir(spark, "dead-letters-deals")
+    if target and storage.committed(spark, target):
+        letters = letters.join(spark.read.parquet(target).select("partition", "offset"), ["partition", "offset"],
+                               "left_anti")
     letters.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
@@ -130,7 +135,7 @@ def replica_drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_replica_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each replica's schema from the events and create absent tables."""
-    msgs = cdc.decode(cdc.distinct_messages(cdc.route(spread(messages(spark, data_dir), *_MESSAGE_ID))))
+    msgs = cdc.decode(cdc.distinct_messages(cdc.route(messages(spark, data_dir))))
     inferred = cdc.infer_schema(msgs)
     rows = inferred.collect()  # one row per table and column
     root = new_work_dir(spark, "replicas")
@@ -292,13 +297,8 @@ GROUP BY 1
 def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages of the four subscribed tables that cannot be stored, counted
     per table and reason: the first thing to watch when a replica drifts."""
-    decoded = cdc.decode(cdc.distinct_messages(cdc.route(spread(messages(spark, data_dir), *_MESSAGE_ID))))
-    parts = [cdc.dead_letters(decoded.where(F.col("table_name") == t), spec).select(
-        F.lit(t).alias("table_name"), "reason") for t, spec in REPLICAS.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("messages"))
+    decoded = cdc.decode(cdc.distinct_messages(cdc.route(messages(spark, data_dir))))
+    return cdc.dead_letters_by_table(decoded, REPLICAS).groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("messages"))
 
 _BAD_VALUE_TYPES = {
     "accounts": [("id", "BIGINT"), ("year_established", "INTEGER"), ("revenue", "DECIMAL(20,2)"),

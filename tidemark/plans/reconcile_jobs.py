@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,8 @@ from tidemark.session import new_work_dir, run_concurrently
 from tidemark.sources import archive as archive_io
 from tidemark.sources import storage
 from tidemark.sources.storage import VersionedTable
-from tidemark.sources.tables import read_table, spread, table_path
+from tidemark.sources.tables import read_table, table_path
+from tidemark.streaming import consumers
 
 # As-of times of the runs these jobs stand for (UTC).
 AS_OF = "2027-01-01 00:00:00"
@@ -46,7 +48,7 @@ def archive_entries(spark: SparkSession, data_dir: str, batches: list[str] | Non
         for p in prefixes:
             cond = cond | F.col("path").startswith(p)
         files = files.where(cond)
-    return archive_io.entries_from_files(spread(files, "path"))
+    return archive_io.entries_from_files(files)
 
 
 def archive_batch_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,9 +133,8 @@ def reconcile_audit(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
 
 def reconcile_tables(spark: SparkSession, replicas: dict[str, VersionedTable],
                      entries: DataFrame | Callable[[str], DataFrame],
-                     batch_ids: DataFrame, as_of: str, lookback: int | None = LOOKBACK,
-                     tag: str | None = None) -> DataFrame:
-    """Reconcile each replica against the archive and commit a new version.
+                     batches: list[str], tag: str | None = None) -> DataFrame:
+    """Reconcile each replica against the archive's ``batches`` and commit a new version.
 
     Per table: label every row (one aggregation over the look-back batches
     and one join), write the guarded update as the next version -- failing
@@ -144,8 +145,6 @@ def reconcile_tables(spark: SparkSession, replicas: dict[str, VersionedTable],
     or a function giving one table's entries (so each table reads only its
     own archive files).
     """
-    batches = reconcile.lookback_batches(spark, batch_ids, as_of, lookback)
-
     def entries_of(name: str) -> DataFrame:
         return entries(name) if callable(entries) else entries.where(F.col("source_table") == name)
 
@@ -182,52 +181,80 @@ def reconcile_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
                   lookback: int = LOOKBACK) -> DataFrame:
     """Reconcile all four replicas against the archive, commit new versions, count outcomes."""
     replicas = replicas_from(spark, data_dir, new_work_dir(spark, "replicas"))
-    batch_ids = archive_batch_ids(spark, data_dir)
-    batches = reconcile.lookback_batches(spark, batch_ids, as_of, lookback)
-    return reconcile_tables(spark, replicas, lambda t: archive_entries(spark, data_dir, batches, t),
-                            batch_ids, as_of, lookback)
+    batches = reconcile.lookback_batches(spark, archive_batch_ids(spark, data_dir), as_of, lookback)
+    return reconcile_tables(spark, replicas, lambda t: archive_entries(spark, data_dir, batches, t), batches)
 
 
 def nightly_batch(spark: SparkSession, data_dir: str, batch_id: str = archive_jobs.BATCH_ID,
                   as_of: str = NIGHTLY_AS_OF, lookback: int = LOOKBACK, root: str | None = None,
-                  attempts: int = 3, wait_s: float = 10) -> DataFrame:
+                  attempts: int = 3, wait_s: float = 10, stream_log: str | None = None) -> DataFrame:
     """Archive the change log as a new batch, then reconcile the four replicas.
 
     ``root`` holds the archive, the change-log versions and the replica
-    versions across runs (a fresh folder when omitted). One run at a time: a
-    run holds ``<root>/_running`` while it works and a second run fails.
-    The log starts as the data folder's and loses what each night archives. A
+    versions across runs (a fresh folder when omitted). One batch at a time: a run
+    leaves a mark in ``<root>/_running`` while it works, and runs of other batches
+    fail. A run that was killed is taken up by starting the same batch again.
+
+    The log starts as the data folder's and loses what each night archives. With
+    ``stream_log``, the folder of a ``ChangeLogWriter``, it is instead what that
+    consumer has written since the night before, and what earlier nights left. A
     failed night is tried again, up to ``attempts`` times: a batch that was written
     is not written again, and each replica commit is tagged with the batch id and
     keeps its counts, so the result is that of an undisturbed night.
     """
     root = root.rstrip("/") if root else new_work_dir(spark, "nightly")
-    lock = f"{root}/_running"
-    if not storage.create_marker(spark, lock, batch_id):
-        raise RuntimeError(f"another nightly run holds {lock}")
+    lock = f"{root}/_running/{batch_id}.{uuid.uuid4().hex[:8]}"
+    storage.create_marker(spark, lock)
     try:
-        for attempt in range(1, attempts + 1):
-            try:
-                return _one_night(spark, data_dir, batch_id, as_of, lookback, root)
-            except Exception:
-                if attempt == attempts:
-                    raise
-                time.sleep(wait_s)
+        running = {name.partition(".")[0] for name in storage.list_names(spark, f"{root}/_running")}
+        others = running - {batch_id, *storage.list_names(spark, f"{root}/_finished")}
+        if others:
+            raise RuntimeError(f"the nightly run of {min(others)} has not finished")
+        return _with_retries(lambda: _one_night(spark, data_dir, batch_id, as_of, lookback, root, stream_log),
+                             attempts, wait_s)
     finally:
         storage.remove_own(spark, lock)
 
 
-def _one_night(spark: SparkSession, data_dir: str, batch_id: str, as_of: str, lookback: int, root: str) -> DataFrame:
+def _with_retries(step: Callable[[], DataFrame], attempts: int, wait_s: float) -> DataFrame:
+    for attempt in range(1, attempts + 1):
+        try:
+            return step()
+        except Exception:
+            if attempt == attempts:
+                raise
+            time.sleep(wait_s)
+
+
+def _streamed_log(spark: SparkSession, root: str, batch_id: str, stream_log: str, log_table: VersionedTable) -> DataFrame:
+    """The log that earlier nights left and what was streamed since. Every attempt at a
+    batch reads up to the micro-batch that its first attempt saw."""
+    seen = {name.partition(".")[0]: int(name.partition(".")[2]) for name in storage.list_names(spark, f"{root}/_streamed")}
+    if batch_id not in seen:
+        seen[batch_id] = consumers.last_epoch(spark, stream_log)
+        storage.create_marker(spark, f"{root}/_streamed/{batch_id}.{seen[batch_id]}")
+    until = seen[batch_id]
+    taken = [n for night, n in seen.items() if log_table.tag_version(f"archived-{night}") is not None]
+    new = consumers.read_change_log(spark, stream_log, max(taken, default=-1), until).select(*CHANGE_LOG_SCHEMA.names)
+    left = log_table.read()
+    return new if left is None else left.unionByName(new)
+
+
+def _one_night(spark: SparkSession, data_dir: str, batch_id: str, as_of: str, lookback: int, root: str,
+               stream_log: str | None) -> DataFrame:
     log_table = VersionedTable(spark, f"{root}/change_log", CHANGE_LOG_SCHEMA,
-                               initial=table_path(data_dir, "change_log"))
+                               initial=None if stream_log else table_path(data_dir, "change_log"))
     archive_root = f"{root}/archive"
-    if batch_id in archive_io.archive_batches(spark, archive_root):
-        # written by an attempt that may not have got as far as evicting
-        done = archive_io.entries_from_histories(archive_io.read_archive(spark, archive_root, [batch_id]))
-        log_table.commit(changelog.evict(log_table.read(), done.select("source_table", "id", "ts_ms")),
-                         log_table.current_version())
-    else:
-        archive_jobs.archive_log(spark, log_table.read(), archive_root, batch_id, log_table)
+    tag = f"archived-{batch_id}"
+    if log_table.tag_version(tag) is None:
+        log = _streamed_log(spark, root, batch_id, stream_log, log_table) if stream_log else log_table.read()
+        if batch_id in archive_io.archive_batches(spark, archive_root):
+            # written by an attempt that did not get as far as evicting
+            done = archive_io.entries_from_histories(archive_io.read_archive(spark, archive_root, [batch_id]))
+            log_table.commit(changelog.evict(log, done.select("source_table", "id", "ts_ms")),
+                             log_table.current_version(), tag=tag)
+        else:
+            archive_jobs.archive_log(spark, log, archive_root, batch_id, log_table)
     batch_ids = archive_batch_ids(spark, data_dir).unionByName(
         spark.createDataFrame([(b,) for b in archive_io.archive_batches(spark, archive_root)],
                               "batch_id string"))
@@ -239,8 +266,9 @@ def _one_night(spark: SparkSession, data_dir: str, batch_id: str, as_of: str, lo
             new_entries.where(F.col("source_table") == table))
 
     replicas = replicas_from(spark, data_dir, f"{root}/replicas")
-    return reconcile_tables(spark, replicas, entries, batch_ids, as_of, lookback,
-                            tag=f"nightly-{batch_id}")
+    outcomes = reconcile_tables(spark, replicas, entries, batches, tag=f"nightly-{batch_id}")
+    storage.create_marker(spark, f"{root}/_finished/{batch_id}")
+    return outcomes
 
 
 # The same results in plain SQL (run in DuckDB by the tests) ------------------

@@ -35,6 +35,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if absent)."""
     fs, p = _path(spark, path)

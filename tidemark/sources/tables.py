@@ -16,23 +16,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder as a DataFrame."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, n) for n in names]
-
-
-def spread(df: DataFrame, *unique: str, min_partitions: int | None = None) -> DataFrame:
-    """Spread ``df`` over at least ``min_partitions`` tasks when its scan has
-    fewer splits (default: the cluster's default parallelism).
-
-    Used before per-row work that dominates a job, such as parsing JSON: a
-    source with a few large splits would otherwise parse in a few tasks.
-    Rows are hashed on ``unique`` columns that identify a row (never on a
-    business key, so a hot key cannot pile up in one task); without them the
-    spread is round-robin. A source already split finely enough is left alone.
-    """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want, *unique) if unique else df.repartition(want)
