@@ -62,6 +62,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_groups(docs_of(spark, texts).limit(0)).count() == 0
 
 
+def test_copies_less_like_each_other_join_their_original(spark):
+    original = words(600)
+    texts = []
+    for _ in range(150):
+        copy = list(original)
+        for at in R.sample(range(0, 600, 3), 14):
+            copy[at] = words(1)[0]
+        texts.append(" ".join(copy))
+    texts.insert(70, " ".join(original))
+    got = near_duplicates.near_duplicate_groups(docs_of(spark, texts), 3, 85).collect()
+    assert {r.component_id for r in got} == {0} and [r.doc_id for r in got if r.kept] == [0]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(5, 5)]
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

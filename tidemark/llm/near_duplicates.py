@@ -4,7 +4,9 @@ Every document has one MinHash signature per tree. A tree sorts the documents by
 their signatures, so that alike ones, which share a long prefix, come to stand next
 to each other. Where few documents share a short prefix, all of them are compared;
 in a crowded region the prefix gets longer until few are left, and the neighbours in
-the order are compared. Every link is confirmed on the full sets of word shingles.
+the order are compared first. That joins most of a region; its documents that are still
+in different groups are then all compared by longer sketches. Every link is confirmed
+on the full sets of word shingles.
 
 Documents with the same set are one node, whatever their number. Candidates are
 confirmed a few per document first; those inside a group that already hangs together
@@ -14,7 +16,9 @@ cannot change it and are passed over.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -30,19 +34,29 @@ from tidemark.sources.tables import read_table
 TREES = 20
 DEPTH = 6           # hashes in a tree's signature
 SHORTEST = 4        # hashes that candidates share at least
-CROWD = 8           # documents up to which a region is compared completely
+CROWD = 8           # documents up to which a region is compared completely at once
+SKETCH = 1024       # hashes, a byte of each, that tell alike documents of a crowded region
+BLOCK = 4096        # documents of a crowded region that meet as many others in one piece
 
 _r = np.random.default_rng(11)
 _SEEDS = _r.integers(0, 2 ** 63, TREES * DEPTH, np.uint64)
 _FACTORS = _r.integers(0, 2 ** 63, TREES * DEPTH, np.uint64) * np.uint64(2) + np.uint64(1)
+_SKETCH_SEEDS = _r.integers(0, 2 ** 63, SKETCH, np.uint64)
+_SKETCH_FACTORS = _r.integers(0, 2 ** 63, SKETCH, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _signature(shingles: np.ndarray) -> bytes:
-    lowest = np.full(TREES * DEPTH, 2 ** 32 - 1, np.uint64)
-    for k in range(0, len(shingles), 2048):
-        part = (shingles[k:k + 2048, None] ^ _SEEDS) * _FACTORS >> np.uint64(32)
+def _lowest(shingles: np.ndarray, seeds: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The smallest 32-bit hash of a set for each seed."""
+    lowest = np.full(len(seeds), 2 ** 32 - 1, np.uint64)
+    step = 2048 * TREES * DEPTH // len(seeds)
+    for k in range(0, len(shingles), step):
+        part = (shingles[k:k + step, None] ^ seeds) * factors >> np.uint64(32)
         lowest = np.minimum(lowest, part.min(0))
-    return lowest.astype(">u4").tobytes()
+    return lowest
+
+
+def _signature(shingles: np.ndarray) -> bytes:
+    return _lowest(shingles, _SEEDS, _FACTORS).astype(">u4").tobytes()
 
 
 def _describe(size: int):
@@ -88,9 +102,10 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows():
         keys, ids = [], []
         for key, doc in documents_of(batches):
-            if keys and (key[:4 + 4 * SHORTEST] != keys[0][:4 + 4 * SHORTEST] or len(keys) == 100_000):
+            same = keys and key[:4 + 4 * SHORTEST] == keys[0][:4 + 4 * SHORTEST]
+            if keys and (not same or len(keys) == 100_000):
                 yield from emit(keys, ids)
-                keys, ids = [], []
+                keys, ids = (keys[-1:], ids[-1:]) if same else ([], [])
             keys.append(key)
             ids.append(doc)
         yield from emit(keys, ids)
@@ -113,6 +128,41 @@ def _confirm(percent: int):
     return run
 
 
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = ((SKETCH, (node, _lowest(np.frombuffer(s, np.uint64), _SKETCH_SEEDS, _SKETCH_FACTORS).astype(np.uint8).tobytes()))
+            for node, s in documents_of(batches))
+    yield from in_batches(rows, pa.schema([("node", pa.int64()), ("sketch", pa.binary())]))
+
+
+def _across(percent: int):
+    """Pairs of documents of one piece that are in different groups and whose sketches
+    agree as far as those of linked documents do. Rows come ordered by piece."""
+    share = percent / 100
+    least = SKETCH * share - 4.5 * (SKETCH * share * (1 - share)) ** 0.5
+
+    def pairs(rows: list[tuple]) -> Iterator[tuple[int, int]]:
+        sizes = Counter(group for _, group, _, _ in rows)
+        rows.sort(key=lambda r: (-sizes[r[1]], r[1]))  # the largest group is never compared with itself
+        nodes, groups, sides = (np.array([r[k] for r in rows]) for k in range(3))
+        sketches = np.frombuffer(b"".join(r[3] for r in rows), np.uint8).reshape(-1, SKETCH)
+        two_sided = sides.min() != sides.max()
+        start = 0
+        for k in range(sizes[groups[0]], len(rows)):
+            if groups[k] != groups[k - 1]:
+                start = k
+            others = np.flatnonzero(sides[:start] != sides[k]) if two_sided else np.arange(start)
+            for part in np.array_split(others, len(others) // 2048 + 1):
+                near = np.count_nonzero(sketches[part] == sketches[k], axis=1) >= least
+                yield from ((int(nodes[k]), other) for other in nodes[part[near]].tolist())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((16, (min(a, b), max(a, b))) for _, piece in groupby(documents_of(batches), key=lambda r: r[0])
+                for a, b in pairs([r[1:] for r in piece]))
+        yield from in_batches(rows, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+
+    return run
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column: str = "doc_id",
                           text_column: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles (distinct), component_id (the
@@ -133,7 +183,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
         "signature", 4 * DEPTH * t + 1, F.lit(4 * DEPTH))))
     order = nodes.select("node", trees.alias("tree", "key")).select(
         F.concat(F.unhex(F.lpad(F.hex("tree"), 8, "0")), "key").alias("key"), "node")
-    candidates = stored(order.repartitionByRange("key", "node").sortWithinPartitions("key", "node")
+    region = F.substring("key", 1, 4 + 4 * SHORTEST)
+    candidates = stored(order.repartitionByRange(region).sortWithinPartitions("key", "node")
                         .mapInArrow(_neighbours, "a long, b long").where("a <> b")
                         .groupBy("a", "b").agg(F.count("*").alias("trees")), "candidates")
 
@@ -146,14 +197,24 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
         return (pairs.select("a", "b").join(one, "a").join(other, "b").select("a", "b", "of_a", "of_b")
                 .mapInArrow(_confirm(percent), "a long, b long"))
 
-    # each document's smallest candidate; then the likeliest between two groups; then all between groups
+    crowds = order.select(region.alias("region"), "node")
+    crowds = stored(crowds.join(crowds.groupBy("region").agg(F.count("*").alias("n")).where(F.col("n") > CROWD), "region"),
+                    "crowded-regions")
+
+    # each document's smallest candidate; then the likeliest between two groups; then all between groups, and those of
+    # crowded regions with the document that has most links there; then all that crowded regions have between groups
     links = stored(confirmed(candidates.groupBy("b").agg(F.min("a").alias("a"))), "links")
     groups = stored(components(links), "groups")
     between = _between(candidates, groups)
     best = between.groupBy("one", "other").agg(F.max_by(F.struct("a", "b"), F.struct("trees", "a", "b")).alias("pair"))
-    for chosen in (lambda: best.select("pair.*"), lambda: _between(candidates, groups).select("a", "b")):
-        links = links.unionByName(stored(confirmed(chosen()), "links"))
-        groups = stored(components(links), "groups")
+    for chosen in (lambda: best.select("pair.*"),
+                   lambda: _between(candidates, groups).select("a", "b").union(_with_centres(_apart(crowds, groups), links))
+                   .distinct(),
+                   lambda: _pieces(_apart(crowds, groups), sets, percent)):
+        found = stored(confirmed(chosen()), "links")
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            groups = stored(components(links), "groups")
 
     member = described.select("doc_id", "n_shingles", "same").join(nodes.select("same", "node"), "same", "left")
     component = F.coalesce("component", "node", "doc_id")
@@ -178,6 +239,38 @@ def _between(candidates: DataFrame, groups: DataFrame) -> DataFrame:
     return candidates.where("ga <> gb").withColumn("one", F.least("ga", "gb")).withColumn("other", F.greatest("ga", "gb"))
 
 
+def _apart(crowds: DataFrame, groups: DataFrame) -> DataFrame:
+    """Regions whose documents are not all in one group yet: region, n, node, group."""
+    now = crowds.join(groups.select(F.col("id").alias("node"), "component"), "node", "left").select(
+        "region", "n", "node", F.coalesce("component", "node").alias("group"))
+    several = now.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    return now.join(several.select("region"), "region")
+
+
+def _with_centres(apart: DataFrame, links: DataFrame) -> DataFrame:
+    """Every document with the one of its region that has most links: copies of one
+    original are often less like each other than like the original."""
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    centres = (apart.join(degrees, "node").groupBy("region")
+               .agg(F.max(F.struct("degree", "node", "group")).alias("centre")))
+    return (apart.join(centres, "region").where("group <> centre.group")
+            .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct())
+
+
+def _pieces(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Likely links between documents of different groups in one region. A region of
+    many documents is cut into blocks, and each two blocks meet in a piece of their own."""
+    apart = stored(apart, "regions-apart")
+    sketches = sets.join(apart.select("node").distinct(), "node", "left_semi").mapInArrow(
+        _sketches, "node long, sketch binary")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    met = (apart.withColumn("side", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+           .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+           .withColumn("piece", F.concat_ws("/", F.hex("region"), F.least("side", "other"), F.greatest("side", "other"))))
+    return (met.join(sketches, "node").select("piece", "node", "group", "side", "sketch")
+            .repartition("piece").sortWithinPartitions("piece").mapInArrow(_across(percent), "a long, b long").distinct())
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 per cent of their three-word runs."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle=3, percent=85)
