@@ -97,6 +97,17 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_between_documents_that_only_share_a_part(spark):
+    shared = words(56)
+    parts = [shared[k:k + 12] for k in range(0, 45, 4)]
+    fragments = [" ".join(w for p in parts for w in [*p, *words(40)]) for _ in range(2)]
+    texts = [fragments[0], *(" ".join(words(60) + shared + words(60)) for _ in range(12)), fragments[1]]
+    docs = docs_of(spark, texts)
+    assert {r.doc_id for r in passages.repeated_passages(docs).collect()} == set(range(1, 13))
+    cut = {r.doc_id: r.text for r in passages.without_repeats(docs).collect()}
+    assert [i for i, t in cut.items() if " ".join(shared[3:53]) in t] == [1]
+
+
 def test_compact_windows_hold_every_stretch_once():
     values = np.array(R.choices(range(30), k=60))
     windows = list(passages.compact_windows(values, 5))
