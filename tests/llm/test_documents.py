@@ -108,6 +108,15 @@ def test_passages_between_documents_that_only_share_a_part(spark):
     assert [i for i, t in cut.items() if " ".join(shared[3:53]) in t] == [1]
 
 
+def test_edited_passages_are_found(spark):
+    texts = []
+    for _ in range(150):
+        passage = words(60)
+        edited = [words(1)[0] if k in (12, 24, 36, 48) else w for k, w in enumerate(passage)]
+        texts += [" ".join(words(40) + p + words(40)) for p in (passage, edited)]
+    assert {r.doc_id for r in passages.repeated_passages(docs_of(spark, texts)).collect()} == set(range(300))
+
+
 def test_compact_windows_hold_every_stretch_once():
     values = np.array(R.choices(range(30), k=60))
     windows = list(passages.compact_windows(values, 5))
