@@ -308,14 +308,6 @@ def test_collated_lookup_matches_other_case(spark):
     assert StarSchema(deals, *dims, collation="UNICODE_CI_AI").fact_deals().first().account == "Acme"
 
 
-def test_split_frame_reads_schema_id(spark):
-    # A made-up registry frame: magic 0, schema id 258, then the body bytes.
-    framed = spark.createDataFrame([(bytes([0, 0, 0, 1, 2, 7, 8]),), (b"\x00\x01",)], "value binary")
-    rows = cdc.split_frame(framed).collect()
-    assert (rows[0].magic, rows[0].schema_id, bytes(rows[0].body)) == (0, 258, bytes([7, 8]))
-    assert rows[1].schema_id is None
-
-
 def test_collated_reports_group_names_of_one_account(spark):
     deals = spark.createDataFrame([(1, "O1", None, None, "acme", "Won", 1, 2, Decimal("5.00")),
                                    (2, "O2", None, None, "Acme", "Won", 1, 2, Decimal("7.00"))], DEALS.schema)

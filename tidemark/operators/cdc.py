@@ -22,6 +22,9 @@ from tidemark.schemas import TableSpec
 
 SUBSCRIBED_TABLES = ("accounts", "products", "sales_teams", "deals")
 
+# Every reason why an upsert cannot be stored.
+UNSTORABLE = ("unknown_column", "too_long", "bad_value")
+
 
 def topic_table(topic: str | Column = "topic") -> Column:
     """The table part of a ``prefix.database.table`` topic."""
@@ -80,11 +83,12 @@ def decode(messages: DataFrame) -> DataFrame:
     return with_envelope(keyed, "value_text")
 
 
-def decoded_events(decoded: DataFrame, spec: TableSpec) -> DataFrame:
-    """Typed view of decoded messages of one table (tombstones excluded)."""
+def decoded_events(decoded: DataFrame, spec: TableSpec, *others: str) -> DataFrame:
+    """Typed view of decoded messages of one table (tombstones excluded), with any
+    ``others`` of their columns."""
     e = F.col("env")
     return decoded.where(e.isNotNull()).select(
-        "partition", "offset", "key_id",
+        "partition", "offset", "key_id", *others,
         e["op"].alias("op"), e["ts_ms"].alias("ts_ms"), e["source_table"].alias("source_table"),
         typed_image(e["before"], spec).alias("before"),
         typed_image(e["after"], spec).alias("after"),
@@ -225,30 +229,3 @@ def infer_schema(decoded: DataFrame) -> DataFrame:
     out = ranked.unionByName(extra)
     return out.select("table_name", F.col("position").cast("int").alias("position"), "column_name",
                       "data_type", (F.col("position") == 1).alias("is_key"))
-
-
-def split_frame(messages: DataFrame, column: str = "value") -> DataFrame:
-    """Split registry-framed values: a zero magic byte, a 4-byte big-endian
-    schema id, then the encoded body. Adds ``magic``, ``schema_id``, ``body``;
-    values too short to hold a frame get NULLs."""
-    v = F.col(column)
-    framed = F.octet_length(v) >= 5
-    return (messages
-            .withColumn("magic", F.when(framed, F.conv(F.hex(F.substring(v, 1, 1)), 16, 10).cast("int")))
-            .withColumn("schema_id", F.when(framed, F.conv(F.hex(F.substring(v, 2, 4)), 16, 10).cast("bigint")))
-            .withColumn("body", F.when(framed, F.expr(f"substring({column}, 6)"))))
-
-
-def decode_avro(messages: DataFrame, schemas_by_id: dict[int, str], column: str = "value") -> DataFrame:
-    """Decode framed Avro bodies with the writer schema of their schema id.
-
-    One ``from_avro`` per schema id, each applied only to its own rows, so a
-    message is decoded exactly once. Needs Spark's Avro package at run time.
-    """
-    from pyspark.sql.avro.functions import from_avro
-
-    framed = split_frame(messages, column)
-    decoded = F.lit(None)
-    for schema_id, schema in schemas_by_id.items():
-        decoded = F.when(F.col("schema_id") == schema_id, F.to_json(from_avro(F.col("body"), schema))).otherwise(decoded)
-    return framed.withColumn("decoded", decoded)

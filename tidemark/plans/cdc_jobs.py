@@ -76,10 +76,10 @@ def cdc_dead_letters(spark: SparkSession, data_dir: str, target: str | None = No
     return spark.read.parquet(path)
 
 
-def _deal_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def _deal_events(spark: SparkSession, data_dir: str, rejected: tuple[str, ...] = ("unknown_column", "too_long")) -> DataFrame:
     # Copies of one message carry the same seq, so the per-key aggregation
     # gives the same result with or without them: no de-duplicating shuffle.
-    return cdc.applicable_events(table_messages(spark, data_dir, "deals", distinct=False), DEALS)
+    return cdc.applicable_events(table_messages(spark, data_dir, "deals", distinct=False), DEALS, rejected)
 
 
 def cdc_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +96,11 @@ def cdc_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the deal change stream to the deal replica and commit the result."""
-    return commit_replica(spark, read_table(spark, data_dir, "deals"), _deal_events(spark, data_dir), DEALS,
+    """Apply the deal change stream to the deal replica and commit the result.
+
+    An upsert that cannot be stored as it is, a value of the wrong type included, changes
+    nothing: the row keeps what the event before left."""
+    return commit_replica(spark, read_table(spark, data_dir, "deals"), _deal_events(spark, data_dir, cdc.UNSTORABLE), DEALS,
                           "replica-deals")
 
 
@@ -239,7 +242,10 @@ FROM deals r FULL OUTER JOIN typed t ON r.id = t.key_id
 WHERE t.key_id IS NULL OR t.op <> 'd'
 """
 
-CDC_APPLY_SQL = _LATEST_CTE.format(where="") + _MERGE.format(reset="t.had_delete")
+_STORABLE = "WHERE op = 'd' OR NOT (" + " OR ".join(
+    f"(a->>'$.{c}' IS NOT NULL AND TRY_CAST(a->>'$.{c}' AS {t}) IS NULL)" for c, t in (
+        ("id", "BIGINT"), ("engage_date", "INTEGER"), ("close_date", "INTEGER"), ("close_value", "DECIMAL(20,2)"))) + ")"
+CDC_APPLY_SQL = _LATEST_CTE.format(where=_STORABLE) + _MERGE.format(reset="t.had_delete")
 CDC_UPSERT_SQL = _LATEST_CTE.format(where="WHERE op IN ('c', 'u', 'r')") + _MERGE.format(reset="false")
 CDC_DELETE_SQL = _DEAL_MESSAGES_CTE + """
 SELECT * FROM deals WHERE id NOT IN (
