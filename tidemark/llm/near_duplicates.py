@@ -76,41 +76,49 @@ def _describe(size: int):
     return run
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs among documents in the order of one or more trees."""
-    def pairs(keys: list[bytes], ids: list[int], depth: int) -> Iterator[tuple[int, int]]:
+def _neighbours(percent: int):
+    """Candidate pairs among documents in the order of one or more trees; and, with
+    ``region`` set, each document of a crowded region as a pair with itself."""
+    def pairs(keys: list[bytes], rows: list[tuple], depth: int) -> Iterator[tuple]:
         """Pairs in a region whose documents share the first ``depth`` hashes."""
-        if len(ids) <= CROWD:
-            yield from ((a, b) for k, a in enumerate(ids) for b in ids[:k])
+        if len(rows) <= CROWD:
+            yield from ((a, b) for k, a in enumerate(rows) for b in rows[:k])
             return
-        yield from zip(ids[1:], ids)
+        yield from zip(rows[1:], rows)
         if depth == DEPTH:
-            yield from zip(ids[2:], ids)
+            yield from zip(rows[2:], rows)
             return
         end = 4 + 4 * (depth + 1)
         start = 0
-        for k in range(1, len(ids) + 1):
-            if k == len(ids) or keys[k][:end] != keys[start][:end]:
+        for k in range(1, len(rows) + 1):
+            if k == len(rows) or keys[k][:end] != keys[start][:end]:
                 if k - start > 1:
-                    yield from pairs(keys[start:k], ids[start:k], depth + 1)
+                    yield from pairs(keys[start:k], rows[start:k], depth + 1)
                 start = k
 
-    def emit(keys, ids):
-        for a, b in pairs(keys, ids, SHORTEST):
-            yield 16, (min(a, b), max(a, b))
+    def emit(keys, rows, carried):
+        for (a, n), (b, m) in pairs(keys, rows, SHORTEST):
+            if a != b and 100 * min(n, m) >= percent * max(n, m):  # sets of other sizes cannot be linked
+                yield 16, (min(a, b), max(a, b), None)
+        if carried or len(rows) > CROWD:
+            yield from ((44, (node, node, keys[0][:4 + 4 * SHORTEST])) for node, _ in rows[carried:])
 
-    def rows():
-        keys, ids = [], []
-        for key, doc in documents_of(batches):
-            same = keys and key[:4 + 4 * SHORTEST] == keys[0][:4 + 4 * SHORTEST]
-            if keys and (not same or len(keys) == 100_000):
-                yield from emit(keys, ids)
-                keys, ids = (keys[-1:], ids[-1:]) if same else ([], [])
-            keys.append(key)
-            ids.append(doc)
-        yield from emit(keys, ids)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found():
+            keys, rows, carried = [], [], 0
+            for key, node, size in documents_of(batches):
+                same = keys and key[:4 + 4 * SHORTEST] == keys[0][:4 + 4 * SHORTEST]
+                if keys and (not same or len(keys) == 100_000):
+                    yield from emit(keys, rows, carried)
+                    keys, rows, carried = (keys[-1:], rows[-1:], 1) if same else ([], [], 0)
+                keys.append(key)
+                rows.append((node, size))
+            if keys:
+                yield from emit(keys, rows, carried)
+
+        yield from in_batches(found(), pa.schema([("a", pa.int64()), ("b", pa.int64()), ("region", pa.binary())]))
 
-    yield from in_batches(rows(), pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+    return run
 
 
 def _confirm(percent: int):
@@ -118,7 +126,7 @@ def _confirm(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for a, b, one, other in documents_of(batches):
-                x, y = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
+                x, y = _unpacked(one), _unpacked(other)
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 if 100 * common >= percent * (len(x) + len(y) - common):
                     yield 16, (a, b)
@@ -128,15 +136,33 @@ def _confirm(percent: int):
     return run
 
 
+def _root(joined: dict[int, int], group: int) -> int:
+    while joined[group] != group:
+        joined[group] = group = joined[joined[group]]
+    return group
+
+
+def _packed(hashes: np.ndarray) -> bytes:
+    """A set of hashes in six bytes each, which keep them apart within two documents."""
+    return np.unique(hashes >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    whole = np.zeros((len(packed) // 6, 8), np.uint8)
+    whole[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return whole.view("<u8").ravel()
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = ((SKETCH, (node, _lowest(np.frombuffer(s, np.uint64), _SKETCH_SEEDS, _SKETCH_FACTORS).astype(np.uint8).tobytes()))
+    rows = ((SKETCH, (node, _lowest(_unpacked(s), _SKETCH_SEEDS, _SKETCH_FACTORS).astype(np.uint8).tobytes()))
             for node, s in documents_of(batches))
     yield from in_batches(rows, pa.schema([("node", pa.int64()), ("sketch", pa.binary())]))
 
 
-def _across(percent: int):
+def _across(percent: int, every: bool):
     """Pairs of documents of one piece that are in different groups and whose sketches
-    agree as far as those of linked documents do. Rows come ordered by piece."""
+    agree as far as those of linked documents do: ``every`` one, or only as many as join
+    all groups that seem linked. Rows come ordered by piece."""
     share = percent / 100
     least = SKETCH * share - 4.5 * (SKETCH * share * (1 - share)) ** 0.5
 
@@ -146,14 +172,23 @@ def _across(percent: int):
         nodes, groups, sides = (np.array([r[k] for r in rows]) for k in range(3))
         sketches = np.frombuffer(b"".join(r[3] for r in rows), np.uint8).reshape(-1, SKETCH)
         two_sided = sides.min() != sides.max()
+        joined = {g: g for g in sizes}
         start = 0
         for k in range(sizes[groups[0]], len(rows)):
             if groups[k] != groups[k - 1]:
                 start = k
             others = np.flatnonzero(sides[:start] != sides[k]) if two_sided else np.arange(start)
             for part in np.array_split(others, len(others) // 2048 + 1):
-                near = np.count_nonzero(sketches[part] == sketches[k], axis=1) >= least
-                yield from ((int(nodes[k]), other) for other in nodes[part[near]].tolist())
+                agree = np.count_nonzero(sketches[part] == sketches[k], axis=1)
+                near = np.flatnonzero(agree >= least)
+                if every:
+                    yield from ((int(nodes[k]), other) for other in nodes[part[near]].tolist())
+                    continue
+                for at in near[np.argsort(-agree[near], kind="stable")].tolist():  # the likeliest first
+                    mine, theirs = _root(joined, int(groups[k])), _root(joined, int(groups[part[at]]))
+                    if mine != theirs:
+                        joined[mine] = theirs
+                        yield int(nodes[k]), int(nodes[part[at]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((16, (min(a, b), max(a, b))) for _, piece in groupby(documents_of(batches), key=lambda r: r[0])
@@ -178,17 +213,18 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     described = stored(text.mapInArrow(_describe(shingle), "doc_id long, n_shingles long, same binary, signature binary"),
                        "signatures")
     nodes = stored(described.where("same is not null").groupBy("same").agg(
-        F.min("doc_id").alias("node"), F.first("signature").alias("signature")), "distinct-documents")
+        F.min("doc_id").alias("node"), F.first("signature").alias("signature"), F.first("n_shingles").alias("size")),
+        "distinct-documents")
     trees = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.substring(
         "signature", 4 * DEPTH * t + 1, F.lit(4 * DEPTH))))
-    order = nodes.select("node", trees.alias("tree", "key")).select(
-        F.concat(F.unhex(F.lpad(F.hex("tree"), 8, "0")), "key").alias("key"), "node")
-    region = F.substring("key", 1, 4 + 4 * SHORTEST)
-    candidates = stored(order.repartitionByRange(region).sortWithinPartitions("key", "node")
-                        .mapInArrow(_neighbours, "a long, b long").where("a <> b")
-                        .groupBy("a", "b").agg(F.count("*").alias("trees")), "candidates")
-
-    compared = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    order = nodes.select("node", "size", trees.alias("tree", "key")).select(
+        F.concat(F.unhex(F.lpad(F.hex("tree"), 8, "0")), "key").alias("key"), "node", "size")
+    found = stored(order.repartitionByRange(F.substring("key", 1, 4 + 4 * SHORTEST)).sortWithinPartitions("key", "node")
+                   .mapInArrow(_neighbours(percent), "a long, b long, region binary"), "neighbours")
+    candidates = stored(found.where("region is null").groupBy("a", "b").agg(F.count("*").alias("trees")), "candidates")
+    crowds = found.where("region is not null").select("region", F.col("a").alias("node"))
+
+    compared = found.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(text.join(compared, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
         _sets(shingle), "node long, shingles binary"), "shingle-sets")
 
@@ -197,12 +233,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
         return (pairs.select("a", "b").join(one, "a").join(other, "b").select("a", "b", "of_a", "of_b")
                 .mapInArrow(_confirm(percent), "a long, b long"))
 
-    crowds = order.select(region.alias("region"), "node")
-    crowds = stored(crowds.join(crowds.groupBy("region").agg(F.count("*").alias("n")).where(F.col("n") > CROWD), "region"),
-                    "crowded-regions")
-
     # each document's smallest candidate; then the likeliest between two groups; then all between groups, and those of
-    # crowded regions with the document that has most links there; then all that crowded regions have between groups
+    # crowded regions with the document that has most links there; then as many as may join the groups of crowded
+    # regions; then all that crowded regions still have between groups
     links = stored(confirmed(candidates.groupBy("b").agg(F.min("a").alias("a"))), "links")
     groups = stored(components(links), "groups")
     between = _between(candidates, groups)
@@ -210,7 +243,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     for chosen in (lambda: best.select("pair.*"),
                    lambda: _between(candidates, groups).select("a", "b").union(_with_centres(_apart(crowds, groups), links))
                    .distinct(),
-                   lambda: _pieces(_apart(crowds, groups), sets, percent)):
+                   lambda: _pieces(_apart(crowds, groups), sets, percent, every=False),
+                   lambda: _pieces(_apart(crowds, groups), sets, percent, every=True)):
         found = stored(confirmed(chosen()), "links")
         if not found.isEmpty():
             links = links.unionByName(found)
@@ -225,7 +259,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((len(s), (doc, s)) for doc, text in documents_of(batches)
-                for s in [np.unique(shingle_hashes(text, size)).tobytes()])
+                for s in [_packed(shingle_hashes(text, size))])
         yield from in_batches(rows, pa.schema([("node", pa.int64()), ("shingles", pa.binary())]))
 
     return run
@@ -240,9 +274,9 @@ def _between(candidates: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _apart(crowds: DataFrame, groups: DataFrame) -> DataFrame:
-    """Regions whose documents are not all in one group yet: region, n, node, group."""
+    """Regions whose documents are not all in one group yet: region, node, group."""
     now = crowds.join(groups.select(F.col("id").alias("node"), "component"), "node", "left").select(
-        "region", "n", "node", F.coalesce("component", "node").alias("group"))
+        "region", "node", F.coalesce("component", "node").alias("group"))
     several = now.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
     return now.join(several.select("region"), "region")
 
@@ -257,18 +291,19 @@ def _with_centres(apart: DataFrame, links: DataFrame) -> DataFrame:
             .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct())
 
 
-def _pieces(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _pieces(apart: DataFrame, sets: DataFrame, percent: int, every: bool) -> DataFrame:
     """Likely links between documents of different groups in one region. A region of
     many documents is cut into blocks, and each two blocks meet in a piece of their own."""
     apart = stored(apart, "regions-apart")
     sketches = sets.join(apart.select("node").distinct(), "node", "left_semi").mapInArrow(
         _sketches, "node long, sketch binary")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    met = (apart.withColumn("side", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+    sizes = apart.groupBy("region").agg(F.count("*").alias("n"))
+    met = (apart.join(sizes, "region").withColumn("side", F.pmod(F.xxhash64("node"), blocks).cast("int"))
            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
            .withColumn("piece", F.concat_ws("/", F.hex("region"), F.least("side", "other"), F.greatest("side", "other"))))
     return (met.join(sketches, "node").select("piece", "node", "group", "side", "sketch")
-            .repartition("piece").sortWithinPartitions("piece").mapInArrow(_across(percent), "a long, b long").distinct())
+            .repartition("piece").sortWithinPartitions("piece").mapInArrow(_across(percent, every), "a long, b long").distinct())
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,6 +113,11 @@ def encoder(shared_spec, make: Callable[[str], WordIds] = WordIds) -> WordIds:
     return _ENCODERS[key]
 
 
+def forget_encoder() -> None:
+    """Free the memory that this Python worker's encoder holds, for other work."""
+    _ENCODERS.clear()
+
+
 def tokenizer_path(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -12,7 +12,7 @@ largest weights bound what a block can score, so only promising blocks are read.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -22,14 +22,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tokens import Recent
+from tidemark.llm.storage import stored
+from tidemark.llm.tokens import Recent, forget_encoder
 from tidemark.sources.tables import read_table
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 1_000
 NEIGHBOURS = 15
 THRESHOLD = 0.7
-_CERTAIN = 30.0    # chi-squared of a term that is no chance finding among a million
+_CERTAIN = 30.0    # chi-squared of a term that is no chance finding among a million,
+_SEEN = 4          # if it occurs in so many examples at least
+_COUNTED = 50_000  # terms that a task counts before it hands them on
 _BLOCK = 128
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -52,20 +54,26 @@ class BlockIndex:
     """Inverted index of unit-length example vectors, in blocks of examples. Alike
     examples are neighbours in it, so few blocks hold the best matches."""
 
-    def __init__(self, vectors: np.ndarray, labels: np.ndarray):
-        strongest = np.lexsort((-vectors.max(1), vectors.argmax(1)))
-        self.vectors, self.labels = vectors[strongest], labels[strongest].astype(float)
-        starts = range(0, len(vectors), _BLOCK)
-        self.largest = np.array([self.vectors[s:s + _BLOCK].max(0) for s in starts]).T
+    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, n_terms: int):
+        """``vectors``: each example's terms and their weights, at least one of each."""
+        order = sorted(range(len(vectors)), key=lambda k: (vectors[k][0][vectors[k][1].argmax()], -vectors[k][1].max()))
+        self.labels = labels[order].astype(float)
+        starts = range(0, len(order), _BLOCK)
+        self.largest = np.zeros((n_terms, len(starts)))
         # per block and term: the examples that hold it, and its weights there
-        self.postings = [{t: (rows, self.vectors[s:s + _BLOCK][rows, t]) for t in np.flatnonzero(bound)
-                          for rows in [np.flatnonzero(self.vectors[s:s + _BLOCK][:, t])]}
-                         for s, bound in zip(starts, self.largest.T)]
-        del self.vectors
+        self.postings: list[dict] = []
+        for block, start in enumerate(starts):
+            held: dict = defaultdict(lambda: ([], []))
+            for row, k in enumerate(order[start:start + _BLOCK]):
+                for t, w in zip(*vectors[k]):
+                    held[int(t)][0].append(row)
+                    held[int(t)][1].append(w)
+            self.postings.append({t: (np.array(rows), np.array(weights)) for t, (rows, weights) in held.items()})
+            self.largest[list(held), block] = [max(weights) for _, weights in held.values()]
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Similarities and labels of the ``k`` examples with the largest cosine
-        above 0; of equal ones the first in the index."""
+        above 0; of equal ones those in the block read first, and there the first."""
         bounds = weights @ self.largest[terms]
         found, labels = np.zeros(0), np.zeros(0)
         for block in np.argsort(-bounds, kind="stable"):
@@ -131,12 +139,11 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     chosen = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi").orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     # at most max_examples texts, whatever the size of the corpus
-    examples = docs.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
-    counts = _class_counts(examples)
-    n = counts.pop("", (0, 0))
+    examples = stored(docs.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]), "labelled-examples")
+    n = [examples.where(F.col("toxic") == k).count() for k in (0, 1)]
     if not sum(n):
         return ToxicityModel({}, np.zeros(0), None, 0.5, 0.5)
-    terms = _telling(counts, n)
+    terms = _telling(examples, *n)
     base = n[1] / sum(n)
     shared = spark.sparkContext.broadcast(ToxicityModel(terms, np.ones(len(terms)), None, base, base))
 
@@ -161,47 +168,41 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
 
     rows = examples.mapInPandas(vectors, "doc_id long, toxic int, terms array<int>, weights array<double>") \
         .toPandas().sort_values("doc_id")
-    matrix = np.zeros((len(rows), len(terms)), np.float32)
-    for out, t, w in zip(matrix, rows["terms"], rows["weights"]):
-        out[np.asarray(t, int)] = w
-    toxic, telling = rows["toxic"].to_numpy(), matrix.any(1)
+    toxic, telling = rows["toxic"].to_numpy(), rows["terms"].map(len).to_numpy() > 0
     if telling.any():
-        model.index = BlockIndex(matrix[telling], toxic[telling])
+        known = rows[telling]
+        model.index = BlockIndex([(np.asarray(t, int), np.asarray(w)) for t, w in zip(known["terms"], known["weights"])],
+                                 toxic[telling], len(terms))
     model.plain = float((toxic[~telling].sum() + model.base) / ((~telling).sum() + 1))
     return model
 
 
-def _class_counts(examples: DataFrame) -> dict[str, tuple[int, int]]:
-    """In how many clean and toxic examples a term occurs; "" counts the examples.
-    The examples are bounded in number, and terms of a few are left behind."""
+def _telling(examples: DataFrame, clean: int, toxic: int) -> dict[str, int]:
+    """The terms whose share among the toxic examples is higher beyond chance (chi-squared)."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter = Counter()
-        for df in batches:
-            for text, toxic in zip(df["text"], df["toxic"]):
-                seen.update((t, toxic) for t in ("", *_levels(Counter(chain.from_iterable(map(_terms, _words(text)))))))
-                if len(seen) > 500_000:
-                    yield table(seen)
-                    seen.clear()
-        yield table(seen)
+        forget_encoder()  # a reused worker may still hold a tokenizer's words
+        seen = Counter(), Counter()
 
-    def table(seen: Counter) -> pd.DataFrame:
-        return pd.DataFrame([(w, n * (1 - t), n * t) for (w, t), n in seen.items()], columns=["term", "clean", "toxic"])
+        def table() -> pd.DataFrame:
+            terms = list(seen[0] | seen[1])
+            return pd.DataFrame({"term": pd.Series(terms, dtype=object), "clean": [seen[0][t] for t in terms], "toxic": [seen[1][t] for t in terms]})
 
+        for df in batches:
+            for text, label in zip(df["text"], df["toxic"]):
+                seen[label].update(_levels(Counter(chain.from_iterable(map(_terms, _words(text))))))
+                if len(seen[0]) + len(seen[1]) > _COUNTED:
+                    yield table()
+                    seen[0].clear()
+                    seen[1].clear()
+        yield table()
+
+    held, total = F.col("clean") + F.col("toxic"), float(clean + toxic)
+    cross = F.col("toxic") * (clean - F.col("clean")) - F.col("clean") * (toxic - F.col("toxic"))
+    chi_squared = total * cross * cross / F.greatest(held * (total - held) * clean * toxic, F.lit(1.0))
     sums = (examples.select("text", "toxic").mapInPandas(count, "term string, clean long, toxic long")
             .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-            .where("term = '' or clean + toxic > 3"))
-    return {w: (c, t) for w, c, t in sums.collect()}
-
-
-def _telling(counts: dict[str, tuple[int, int]], n: tuple[int, int]) -> dict[str, int]:
-    """The terms whose share among toxic examples is higher beyond chance."""
-    def chi_squared(clean: int, toxic: int) -> float:
-        total, held = sum(n), clean + toxic
-        cross = toxic * (n[0] - clean) - clean * (n[1] - toxic)
-        return total * cross * cross / max(1, held * (total - held) * n[0] * n[1]) if cross > 0 else 0.0
-
-    scored = sorted(((-chi_squared(*c), w) for w, c in counts.items()))[:MAX_TERMS]
-    return {w: k for k, w in enumerate(w for s, w in scored if -s >= _CERTAIN)}
+            .where((held >= _SEEN) & (cross > 0) & (chi_squared >= _CERTAIN)))
+    return {r["term"]: k for k, r in enumerate(sums.orderBy("term").select("term").collect())}
 
 
 def score(model: ToxicityModel, spark: SparkSession, text: Column) -> Column:
