@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.components import components
 from tidemark.llm.shingles import shingle_hashes
 from tidemark.llm.storage import stored
-from tidemark.llm.tokens import documents_of, id_and_text, in_batches
+from tidemark.llm.tokens import Recent, documents_of, id_and_text, in_batches
 from tidemark.sources.tables import read_table
 
 TREES = 20
@@ -36,7 +36,8 @@ DEPTH = 6           # hashes in a tree's signature
 SHORTEST = 4        # hashes that candidates share at least
 CROWD = 8           # documents up to which a region is compared completely at once
 SKETCH = 1024       # hashes, a byte of each, that tell alike documents of a crowded region
-BLOCK = 4096        # documents of a crowded region that meet as many others in one piece
+BLOCK = 4096        # documents of a crowded region that meet as many others in one piece,
+BLOCK_SHINGLES = 5_000_000  # as long as they have no more shingles than this
 
 _r = np.random.default_rng(11)
 _SEEDS = _r.integers(0, 2 ** 63, TREES * DEPTH, np.uint64)
@@ -99,9 +100,9 @@ def _neighbours(percent: int):
     def emit(keys, rows, carried):
         for (a, n), (b, m) in pairs(keys, rows, SHORTEST):
             if a != b and 100 * min(n, m) >= percent * max(n, m):  # sets of other sizes cannot be linked
-                yield 16, (min(a, b), max(a, b), None)
+                yield 16, (min(a, b), max(a, b), None, None)
         if carried or len(rows) > CROWD:
-            yield from ((44, (node, node, keys[0][:4 + 4 * SHORTEST])) for node, _ in rows[carried:])
+            yield from ((44, (node, node, keys[0][:4 + 4 * SHORTEST], size)) for node, size in rows[carried:])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found():
@@ -116,19 +117,26 @@ def _neighbours(percent: int):
             if keys:
                 yield from emit(keys, rows, carried)
 
-        yield from in_batches(found(), pa.schema([("a", pa.int64()), ("b", pa.int64()), ("region", pa.binary())]))
+        yield from in_batches(found(), pa.schema([("a", pa.int64()), ("b", pa.int64()), ("region", pa.binary()),
+                                                ("size", pa.int64())]))
 
     return run
 
 
+def _alike(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two sets share so much of what both hold."""
+    if 100 * min(len(one), len(other)) < percent * max(len(one), len(other)):
+        return False
+    common = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * common >= percent * (len(one) + len(other) - common)
+
+
 def _confirm(percent: int):
     """Keep the pairs whose sets are alike enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for a, b, one, other in documents_of(batches):
-                x, y = _unpacked(one), _unpacked(other)
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                if 100 * common >= percent * (len(x) + len(y) - common):
+                if _alike(_unpacked(one), _unpacked(other), percent):
                     yield 16, (a, b)
 
         yield from in_batches(rows(), pa.schema([("a", pa.int64()), ("b", pa.int64())]))
@@ -154,23 +162,24 @@ def _unpacked(packed: bytes) -> np.ndarray:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = ((SKETCH, (node, _lowest(_unpacked(s), _SKETCH_SEEDS, _SKETCH_FACTORS).astype(np.uint8).tobytes()))
+    rows = ((SKETCH + len(s), (node, _lowest(_unpacked(s), _SKETCH_SEEDS, _SKETCH_FACTORS).astype(np.uint8).tobytes(), s))
             for node, s in documents_of(batches))
-    yield from in_batches(rows, pa.schema([("node", pa.int64()), ("sketch", pa.binary())]))
+    yield from in_batches(rows, pa.schema([("node", pa.int64()), ("sketch", pa.binary()), ("shingles", pa.binary())]))
 
 
-def _across(percent: int, every: bool):
-    """Pairs of documents of one piece that are in different groups and whose sketches
-    agree as far as those of linked documents do: ``every`` one, or only as many as join
-    all groups that seem linked. Rows come ordered by piece."""
+def _across(percent: int):
+    """Links that join groups of documents in one piece: less than there are documents.
+    Two documents are compared on their full sets if their sketches agree as far as those
+    of linked ones do and nothing has joined their groups yet. Rows come ordered by piece."""
     share = percent / 100
     least = SKETCH * share - 4.5 * (SKETCH * share * (1 - share)) ** 0.5
 
-    def pairs(rows: list[tuple]) -> Iterator[tuple[int, int]]:
-        sizes = Counter(group for _, group, _, _ in rows)
+    def links(rows: list[tuple]) -> Iterator[tuple[int, int]]:
+        sizes = Counter(group for _, group, *_ in rows)
         rows.sort(key=lambda r: (-sizes[r[1]], r[1]))  # the largest group is never compared with itself
         nodes, groups, sides = (np.array([r[k] for r in rows]) for k in range(3))
         sketches = np.frombuffer(b"".join(r[3] for r in rows), np.uint8).reshape(-1, SKETCH)
+        sets = Recent(lambda k: _unpacked(rows[k][4]), 1024)
         two_sided = sides.min() != sides.max()
         joined = {g: g for g in sizes}
         start = 0
@@ -181,18 +190,15 @@ def _across(percent: int, every: bool):
             for part in np.array_split(others, len(others) // 2048 + 1):
                 agree = np.count_nonzero(sketches[part] == sketches[k], axis=1)
                 near = np.flatnonzero(agree >= least)
-                if every:
-                    yield from ((int(nodes[k]), other) for other in nodes[part[near]].tolist())
-                    continue
-                for at in near[np.argsort(-agree[near], kind="stable")].tolist():  # the likeliest first
-                    mine, theirs = _root(joined, int(groups[k])), _root(joined, int(groups[part[at]]))
-                    if mine != theirs:
+                for at in part[near[np.argsort(-agree[near], kind="stable")]].tolist():  # the likeliest first
+                    mine, theirs = _root(joined, int(groups[k])), _root(joined, int(groups[at]))
+                    if mine != theirs and _alike(sets[k], sets[at], percent):
                         joined[mine] = theirs
-                        yield int(nodes[k]), int(nodes[part[at]])
+                        yield int(nodes[k]), int(nodes[at])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((16, (min(a, b), max(a, b))) for _, piece in groupby(documents_of(batches), key=lambda r: r[0])
-                for a, b in pairs([r[1:] for r in piece]))
+                for a, b in links([r[1:] for r in piece]))
         yield from in_batches(rows, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
     return run
@@ -220,9 +226,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     order = nodes.select("node", "size", trees.alias("tree", "key")).select(
         F.concat(F.unhex(F.lpad(F.hex("tree"), 8, "0")), "key").alias("key"), "node", "size")
     found = stored(order.repartitionByRange(F.substring("key", 1, 4 + 4 * SHORTEST)).sortWithinPartitions("key", "node")
-                   .mapInArrow(_neighbours(percent), "a long, b long, region binary"), "neighbours")
+                   .mapInArrow(_neighbours(percent), "a long, b long, region binary, size long"), "neighbours")
     candidates = stored(found.where("region is null").groupBy("a", "b").agg(F.count("*").alias("trees")), "candidates")
-    crowds = found.where("region is not null").select("region", F.col("a").alias("node"))
+    crowds = found.where("region is not null").select("region", F.col("a").alias("node"), "size")
 
     compared = found.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(text.join(compared, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
@@ -234,18 +240,17 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
                 .mapInArrow(_confirm(percent), "a long, b long"))
 
     # each document's smallest candidate; then the likeliest between two groups; then all between groups, and those of
-    # crowded regions with the document that has most links there; then as many as may join the groups of crowded
-    # regions; then all that crowded regions still have between groups
+    # crowded regions with the document that has most links there; then what joins the groups that crowded
+    # regions still have
     links = stored(confirmed(candidates.groupBy("b").agg(F.min("a").alias("a"))), "links")
     groups = stored(components(links), "groups")
     between = _between(candidates, groups)
     best = between.groupBy("one", "other").agg(F.max_by(F.struct("a", "b"), F.struct("trees", "a", "b")).alias("pair"))
-    for chosen in (lambda: best.select("pair.*"),
-                   lambda: _between(candidates, groups).select("a", "b").union(_with_centres(_apart(crowds, groups), links))
-                   .distinct(),
-                   lambda: _pieces(_apart(crowds, groups), sets, percent, every=False),
-                   lambda: _pieces(_apart(crowds, groups), sets, percent, every=True)):
-        found = stored(confirmed(chosen()), "links")
+    for chosen in (lambda: confirmed(best.select("pair.*")),
+                   lambda: confirmed(_between(candidates, groups).select("a", "b").union(
+                       _with_centres(_apart(crowds, groups), links)).distinct()),
+                   lambda: _joining(_apart(crowds, groups), sets, percent)):
+        found = stored(chosen(), "links")
         if not found.isEmpty():
             links = links.unionByName(found)
             groups = stored(components(links), "groups")
@@ -274,9 +279,9 @@ def _between(candidates: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _apart(crowds: DataFrame, groups: DataFrame) -> DataFrame:
-    """Regions whose documents are not all in one group yet: region, node, group."""
+    """Regions whose documents are not all in one group yet: region, node, size, group."""
     now = crowds.join(groups.select(F.col("id").alias("node"), "component"), "node", "left").select(
-        "region", "node", F.coalesce("component", "node").alias("group"))
+        "region", "node", "size", F.coalesce("component", "node").alias("group"))
     several = now.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
     return now.join(several.select("region"), "region")
 
@@ -291,19 +296,19 @@ def _with_centres(apart: DataFrame, links: DataFrame) -> DataFrame:
             .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct())
 
 
-def _pieces(apart: DataFrame, sets: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Likely links between documents of different groups in one region. A region of
-    many documents is cut into blocks, and each two blocks meet in a piece of their own."""
+def _joining(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The links between documents of different groups in one region that join them. A
+    region of many or long documents is cut into blocks, and each two blocks meet in a piece of their own."""
     apart = stored(apart, "regions-apart")
-    sketches = sets.join(apart.select("node").distinct(), "node", "left_semi").mapInArrow(
-        _sketches, "node long, sketch binary")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    sizes = apart.groupBy("region").agg(F.count("*").alias("n"))
+    known = sets.join(apart.select("node").distinct(), "node", "left_semi").mapInArrow(
+        _sketches, "node long, sketch binary, shingles binary")
+    sizes = apart.groupBy("region").agg(F.count("*").alias("n"), F.sum("size").alias("all"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("all") / BLOCK_SHINGLES)).cast("int")
     met = (apart.join(sizes, "region").withColumn("side", F.pmod(F.xxhash64("node"), blocks).cast("int"))
            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
            .withColumn("piece", F.concat_ws("/", F.hex("region"), F.least("side", "other"), F.greatest("side", "other"))))
-    return (met.join(sketches, "node").select("piece", "node", "group", "side", "sketch")
-            .repartition("piece").sortWithinPartitions("piece").mapInArrow(_across(percent, every), "a long, b long").distinct())
+    return (met.join(known, "node").select("piece", "node", "group", "side", "sketch", "shingles")
+            .repartition("piece").sortWithinPartitions("piece").mapInArrow(_across(percent), "a long, b long").distinct())
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

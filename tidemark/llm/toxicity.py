@@ -12,7 +12,7 @@ largest weights bound what a block can score, so only promising blocks are read.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -58,18 +58,20 @@ class BlockIndex:
         """``vectors``: each example's terms and their weights, at least one of each."""
         order = sorted(range(len(vectors)), key=lambda k: (vectors[k][0][vectors[k][1].argmax()], -vectors[k][1].max()))
         self.labels = labels[order].astype(float)
-        starts = range(0, len(order), _BLOCK)
-        self.largest = np.zeros((n_terms, len(starts)))
-        # per block and term: the examples that hold it, and its weights there
-        self.postings: list[dict] = []
-        for block, start in enumerate(starts):
-            held: dict = defaultdict(lambda: ([], []))
-            for row, k in enumerate(order[start:start + _BLOCK]):
-                for t, w in zip(*vectors[k]):
-                    held[int(t)][0].append(row)
-                    held[int(t)][1].append(w)
-            self.postings.append({t: (np.array(rows), np.array(weights)) for t, (rows, weights) in held.items()})
-            self.largest[list(held), block] = [max(weights) for _, weights in held.values()]
+        blocks = range(0, len(order), _BLOCK)
+        self.largest = np.zeros((n_terms, len(blocks)))
+        # per block: the weights of each term that occurs in it, and where a term's row is (0: an empty one)
+        self.postings: list[np.ndarray] = []
+        self.rows = np.zeros((len(blocks), n_terms), np.int32)
+        for block, start in enumerate(blocks):
+            part = [vectors[k] for k in order[start:start + _BLOCK]]
+            held = np.unique(np.concatenate([terms for terms, _ in part]))
+            self.rows[block, held] = np.arange(1, len(held) + 1)
+            weights = np.zeros((len(held) + 1, len(part)))
+            for example, (terms, values) in enumerate(part):
+                weights[self.rows[block, terms], example] = values
+            self.postings.append(weights)
+            self.largest[held, block] = weights[1:].max(1)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Similarities and labels of the ``k`` examples with the largest cosine
@@ -77,18 +79,16 @@ class BlockIndex:
         bounds = weights @ self.largest[terms]
         found, labels = np.zeros(0), np.zeros(0)
         for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(found) == k and bounds[block] <= found[-1]:
+            worst = found[-1] if len(found) == k else 0.0
+            if bounds[block] <= worst:
                 break
-            scores = np.zeros(_BLOCK)
-            for t, w in zip(terms, weights):
-                if t in self.postings[block]:
-                    rows, values = self.postings[block][t]
-                    scores[rows] += w * values
-            hits = np.flatnonzero(scores)
-            found = np.concatenate([found, scores[hits]])
-            labels = np.concatenate([labels, self.labels[block * _BLOCK + hits]])
-            best = np.argsort(-found, kind="stable")[:k]
-            found, labels = found[best], labels[best]
+            scores = weights @ self.postings[block][self.rows[block, terms]]
+            hits = np.flatnonzero(scores > worst)
+            if len(hits):
+                found = np.concatenate([found, scores[hits]])
+                labels = np.concatenate([labels, self.labels[block * _BLOCK + hits]])
+                best = np.argsort(-found, kind="stable")[:k]
+                found, labels = found[best], labels[best]
         return found, labels
 
 
