@@ -180,3 +180,41 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         (1, "x"): (None, ["no_call"]), (2, "a"): (None, ["cycle", "no_result", "unknown_tool"]),
         (2, "z"): (None, ["cycle", "no_result", "unexpected:q"])}
     assert got[1, "a"].message == '{"arguments":{"x":1,"y":2},"id":"a","name":"add","result":"3"}'
+
+
+def test_nearest_examples_equal_exact_cosine():
+    r = np.random.default_rng(3)
+    n_terms, sparse = 60, []
+    for _ in range(900):
+        terms = np.sort(r.choice(n_terms, r.integers(1, 9), replace=False))
+        weights = r.random(len(terms)) + 0.1
+        sparse.append((terms, weights / np.sqrt((weights ** 2).sum())))
+    labels = r.integers(0, 2, len(sparse))
+    index = toxicity.BlockIndex(sparse, labels, n_terms)
+    dense = np.zeros((len(sparse), n_terms))
+    for row, (terms, weights) in zip(dense, sparse):
+        row[terms] = weights
+    for terms, weights in sparse[:80]:
+        cosine = dense[:, terms] @ weights
+        near, votes = index.nearest(terms, weights, 15)
+        best = np.argsort(-cosine, kind="stable")[:15]
+        best = best[cosine[best] > 0]
+        assert np.allclose(near, cosine[best], atol=1e-5)
+        clear = np.abs(np.diff(near, append=0)) > 1e-5  # votes of ties may stand in either order
+        if clear.all():
+            assert votes.tolist() == labels[best].tolist()
+
+
+def test_toxicity_of_odd_rows(spark):
+    """Made-up texts: null, empty and very long ones, repeated rows and a missing id."""
+    bad, good = "zorp blick " * 5, "plain calm words here "
+    rows = [(i, bad + good if i % 4 == 0 else good * (1 + i % 3), "clash") for i in range(80)]
+    rows += [(80, None, None), (81, "", None), (82, bad * 20_000, None), (None, bad, None), (0, rows[0][1], None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(80)] + [(None, 1), (81, None)], "doc_id long, toxic int")
+    model = toxicity.fit(docs, labels)
+    got = [(r.doc_id, r.s.score) for r in docs.select("doc_id", toxicity.score(model, spark, F.col("text")).alias("s")).collect()]
+    assert len(got) == len(rows) and all(0 <= s <= 1 for _, s in got)
+    assert all((s >= toxicity.THRESHOLD) == (i in (None, 82) or i < 80 and i % 4 == 0) for i, s in got)
+    empty = toxicity.fit(docs.limit(0), labels)
+    assert docs.limit(0).select(toxicity.score(empty, spark, F.col("text"))).isEmpty()

@@ -32,7 +32,7 @@ THRESHOLD = 0.7
 _CERTAIN = 30.0    # chi-squared of a term that is no chance finding among a million,
 _SEEN = 4          # if it occurs in so many examples at least
 _COUNTED = 50_000  # terms that a task counts before it hands them on
-_BLOCK = 128
+_BLOCK = 256
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -59,7 +59,7 @@ class BlockIndex:
         order = sorted(range(len(vectors)), key=lambda k: (vectors[k][0][vectors[k][1].argmax()], -vectors[k][1].max()))
         self.labels = labels[order].astype(float)
         blocks = range(0, len(order), _BLOCK)
-        self.largest = np.zeros((n_terms, len(blocks)))
+        self.largest = np.zeros((n_terms, len(blocks)), np.float32)
         # per block: the weights of each term that occurs in it, and where a term's row is (0: an empty one)
         self.postings: list[np.ndarray] = []
         self.rows = np.zeros((len(blocks), n_terms), np.int32)
@@ -67,7 +67,7 @@ class BlockIndex:
             part = [vectors[k] for k in order[start:start + _BLOCK]]
             held = np.unique(np.concatenate([terms for terms, _ in part]))
             self.rows[block, held] = np.arange(1, len(held) + 1)
-            weights = np.zeros((len(held) + 1, len(part)))
+            weights = np.zeros((len(held) + 1, len(part)), np.float32)
             for example, (terms, values) in enumerate(part):
                 weights[self.rows[block, terms], example] = values
             self.postings.append(weights)
@@ -76,15 +76,16 @@ class BlockIndex:
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Similarities and labels of the ``k`` examples with the largest cosine
         above 0; of equal ones those in the block read first, and there the first."""
-        bounds = weights @ self.largest[terms]
+        weights = weights.astype(np.float32)
+        bounds = weights @ self.largest[terms] * np.float32(1.00001)  # no rounding may hide a match
         found, labels = np.zeros(0), np.zeros(0)
         for block in np.argsort(-bounds, kind="stable"):
             worst = found[-1] if len(found) == k else 0.0
             if bounds[block] <= worst:
                 break
             scores = weights @ self.postings[block][self.rows[block, terms]]
-            hits = np.flatnonzero(scores > worst)
-            if len(hits):
+            if scores.max() > worst:
+                hits = np.flatnonzero(scores > worst)
                 found = np.concatenate([found, scores[hits]])
                 labels = np.concatenate([labels, self.labels[block * _BLOCK + hits]])
                 best = np.argsort(-found, kind="stable")[:k]
