@@ -218,3 +218,24 @@ def test_toxicity_of_odd_rows(spark):
     assert all((s >= toxicity.THRESHOLD) == (i in (None, 82) or i < 80 and i % 4 == 0) for i, s in got)
     empty = toxicity.fit(docs.limit(0), labels)
     assert docs.limit(0).select(toxicity.score(empty, spark, F.col("text"))).isEmpty()
+
+
+def test_edited_passages_are_found_whoever_else_has_their_words(spark):
+    """Twelve documents hold one passage, each with four words changed, between two documents
+    that hold only overlapping fragments of it; ten such groups, whose edits fall anywhere."""
+    r = random.Random(1)
+    new = lambda n: ["".join(r.choice("abcdefghij") for _ in range(6)) for _ in range(n)]
+    texts, holders = [], set()
+    for _ in range(10):
+        passage = new(64)
+        texts.append(new(40) + passage[:40] + new(40) + passage[24:] + new(40))
+        for _ in range(12):
+            edited = list(passage)
+            for at in r.sample(range(64), 4):
+                edited[at] = new(1)[0]
+            holders.add(len(texts))
+            texts.append(new(60) + edited + new(60))
+        texts.append(new(30) + passage[:38] + new(50) + passage[26:] + new(30))
+    found = passages.repeated_passages(docs_of(spark, [" ".join(t) for t in texts])).collect()
+    got = {d for row in found for d in (row.doc_id, row.other_doc_id)}
+    assert got <= holders and len(got) >= 0.9 * len(holders)
