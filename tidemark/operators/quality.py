@@ -7,10 +7,13 @@ exact: case, blanks and accents count.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tidemark.functions.dates import strict_iso_date
 from tidemark.schemas import DEAL_STAGES, STRING_WIDTH
@@ -81,6 +84,32 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str
     return missing.select(key, F.lit(column).alias("column_name"), "value")
 
 
+@F.pandas_udf(StringType())
+def plain_name(names: pd.Series) -> pd.Series:
+    """A name without case, accents and outer white space."""
+    def plain(name: str | None) -> str | None:
+        if name is None:
+            return None
+        letters = unicodedata.normalize("NFD", name.lower())
+        return "".join(c for c in letters if not unicodedata.category(c).startswith("M")).strip()
+
+    return names.map(plain)
+
+
+def relinked(orphans: DataFrame, parent: DataFrame, parent_column: str) -> DataFrame:
+    """What orphan references mean: each row of ``orphans`` with an outcome and a name.
+
+    One parent name that differs in case, accents or outer white space only is the name
+    that was meant ('relinked'). With several such names the reference is 'ambiguous',
+    with none 'unknown'; name is then NULL. A name on several parent rows is one name."""
+    names = parent.select(F.col(parent_column).alias("_name")).where("_name is not null").distinct()
+    alike = names.groupBy(plain_name("_name").alias("_plain")).agg(F.count("_name").alias("_names"), F.min("_name").alias("_name"))
+    one = F.col("_names") == 1
+    return (orphans.withColumn("_plain", plain_name("value")).join(alike, "_plain", "left")
+            .select(*orphans.columns, F.when(one, "relinked").when(F.col("_names") > 1, "ambiguous").otherwise("unknown").alias("outcome"),
+                    F.when(one, F.col("_name")).alias("name")))
+
+
 # Type fit -------------------------------------------------------------------
 
 def too_wide(text: str | Column) -> Column:
