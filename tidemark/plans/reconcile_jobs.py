@@ -8,9 +8,11 @@ log as a new batch, then reconciles against the archive including it.
 from __future__ import annotations
 
 import json
+import threading
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,10 @@ from tidemark.streaming import consumers
 AS_OF = "2027-01-01 00:00:00"
 BATCH_LIST_AS_OF = "2026-12-29 07:00:00"
 NIGHTLY_AS_OF = "2027-01-04 08:00:00"
+# Two nights: batch, last change time to archive (None: all), and the time of reconciling.
+NIGHTS = (("2027_01_04_07_00_00", 1798329600000, NIGHTLY_AS_OF), ("2027_01_05_07_00_00", None, "2027-01-05 08:00:00"))
+# A run shows every BEAT_S seconds that it goes on; one silent for SILENT_S has crashed.
+BEAT_S, SILENT_S = 60, 900
 LOOKBACK = 3
 
 TABLES = ("accounts", "products", "sales_teams", "deals")
@@ -187,13 +193,16 @@ def reconcile_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
 
 def nightly_batch(spark: SparkSession, data_dir: str, batch_id: str = archive_jobs.BATCH_ID,
                   as_of: str = NIGHTLY_AS_OF, lookback: int = LOOKBACK, root: str | None = None,
-                  attempts: int = 3, wait_s: float = 10, stream_log: str | None = None) -> DataFrame:
+                  attempts: int = 3, wait_s: float = 10, stream_log: str | None = None,
+                  mark: int | None = None) -> DataFrame:
     """Archive the change log as a new batch, then reconcile the four replicas.
 
     ``root`` holds the archive, the change-log versions and the replica
     versions across runs (a fresh folder when omitted). One batch at a time: a run
     leaves a mark in ``<root>/_running`` while it works, and runs of other batches
-    fail. A run that was killed is taken up by starting the same batch again.
+    fail. A run that was killed is taken up by starting the same batch again; after
+    a quarter of an hour without a sign of life it no longer holds up other nights, and the
+    next one evicts what it had archived. ``mark``: the last change time to archive.
 
     The log starts as the data folder's and loses what each night archives. With
     ``stream_log``, the folder of a ``ChangeLogWriter``, it is instead what that
@@ -203,16 +212,33 @@ def nightly_batch(spark: SparkSession, data_dir: str, batch_id: str = archive_jo
     keeps its counts, so the result is that of an undisturbed night.
     """
     root = root.rstrip("/") if root else new_work_dir(spark, "nightly")
-    lock = f"{root}/_running/{batch_id}.{uuid.uuid4().hex[:8]}"
+    with _only_run(spark, root, batch_id):
+        return _with_retries(lambda: _one_night(spark, data_dir, batch_id, as_of, lookback, root, stream_log, mark),
+                             attempts, wait_s)
+
+
+@contextmanager
+def _only_run(spark: SparkSession, root: str, batch_id: str) -> Iterator[None]:
+    name = f"{batch_id}.{uuid.uuid4().hex[:8]}"
+    lock, ended = f"{root}/_running/{name}", threading.Event()
+
+    def beat() -> None:
+        while not ended.wait(BEAT_S):
+            storage.renew_marker(spark, lock)
+
     storage.create_marker(spark, lock)
+    signs = threading.Thread(target=beat, daemon=True)
+    signs.start()
     try:
-        running = {name.partition(".")[0] for name in storage.list_names(spark, f"{root}/_running")}
+        seen = storage.modified(spark, f"{root}/_running")
+        running = {other.partition(".")[0] for other, at in seen.items() if at > seen[name] - 1000 * SILENT_S}
         others = running - {batch_id, *storage.list_names(spark, f"{root}/_finished")}
         if others:
             raise RuntimeError(f"the nightly run of {min(others)} has not finished")
-        return _with_retries(lambda: _one_night(spark, data_dir, batch_id, as_of, lookback, root, stream_log),
-                             attempts, wait_s)
+        yield
     finally:
+        ended.set()
+        signs.join()
         storage.remove_own(spark, lock)
 
 
@@ -241,20 +267,23 @@ def _streamed_log(spark: SparkSession, root: str, batch_id: str, stream_log: str
 
 
 def _one_night(spark: SparkSession, data_dir: str, batch_id: str, as_of: str, lookback: int, root: str,
-               stream_log: str | None) -> DataFrame:
+               stream_log: str | None, mark: int | None) -> DataFrame:
     log_table = VersionedTable(spark, f"{root}/change_log", CHANGE_LOG_SCHEMA,
                                initial=None if stream_log else table_path(data_dir, "change_log"))
     archive_root = f"{root}/archive"
-    tag = f"archived-{batch_id}"
-    if log_table.tag_version(tag) is None:
-        log = _streamed_log(spark, root, batch_id, stream_log, log_table) if stream_log else log_table.read()
-        if batch_id in archive_io.archive_batches(spark, archive_root):
-            # written by an attempt that did not get as far as evicting
-            done = archive_io.entries_from_histories(archive_io.read_archive(spark, archive_root, [batch_id]))
-            log_table.commit(changelog.evict(log, done.select("source_table", "id", "ts_ms")),
-                             log_table.current_version(), tag=tag)
-        else:
-            archive_jobs.archive_log(spark, log, archive_root, batch_id, log_table)
+
+    def log_for(batch: str) -> DataFrame:
+        return _streamed_log(spark, root, batch, stream_log, log_table) if stream_log else log_table.read()
+
+    written = archive_io.archive_batches(spark, archive_root)
+    for batch in written:
+        # written by an attempt or an earlier night that did not get as far as evicting
+        if log_table.tag_version(f"archived-{batch}") is None:
+            done = archive_io.entries_from_histories(archive_io.read_archive(spark, archive_root, [batch]))
+            log_table.commit(changelog.evict(log_for(batch), done.select("source_table", "id", "ts_ms")),
+                             log_table.current_version(), tag=f"archived-{batch}")
+    if batch_id not in written:
+        archive_jobs.archive_log(spark, log_for(batch_id), archive_root, batch_id, log_table, mark=mark)
     batch_ids = archive_batch_ids(spark, data_dir).unionByName(
         spark.createDataFrame([(b,) for b in archive_io.archive_batches(spark, archive_root)],
                               "batch_id string"))
@@ -271,6 +300,21 @@ def _one_night(spark: SparkSession, data_dir: str, batch_id: str, as_of: str, lo
     return outcomes
 
 
+def consecutive_nights(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Two nightly runs, the second going on from the log, archive and replicas that the first
+    one left: per night and table, the entries archived and the outcomes of its replica rows."""
+    root = root.rstrip("/") if root else new_work_dir(spark, "nights")
+    rows = spark.createDataFrame([], "batch_id string, table_name string, outcome string, row_count bigint")
+    for batch_id, mark, as_of in NIGHTS:
+        outcomes = nightly_batch(spark, data_dir, batch_id, as_of, root=root, mark=mark)
+        if batch_id in archive_io.archive_batches(spark, f"{root}/archive"):
+            archived = archive_io.entries_from_histories(archive_io.read_archive(spark, f"{root}/archive", [batch_id]))
+            outcomes = outcomes.unionByName(archived.groupBy(F.col("source_table").alias("table_name")).agg(
+                F.lit("archived").alias("outcome"), F.count(F.lit(1)).alias("row_count")))
+        rows = rows.unionByName(outcomes.withColumn("batch_id", F.lit(batch_id)))
+    return rows
+
+
 # The same results in plain SQL (run in DuckDB by the tests) ------------------
 
 _ENTRIES = archive_jobs.ARCHIVE_SCAN_SQL.replace("WITH files AS", "files AS").rsplit("SELECT batch_id, source_table, id, CAST", 1)[0]

@@ -50,6 +50,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def modified(spark: SparkSession, path: str) -> dict[str, int]:
+    """When each entry directly under ``path`` was last written, in milliseconds of the store's clock."""
+    fs, p = _path(spark, path)
+    return {str(s.getPath().getName()): s.getModificationTime() for s in fs.listStatus(p)} if fs.exists(p) else {}
+
+
+def renew_marker(spark: SparkSession, path: str) -> None:
+    """Write an empty marker of this run again, so that others see that the run goes on."""
+    fs, p = _path(spark, path)
+    fs.create(p, True).close()
+
+
 def create_marker(spark: SparkSession, path: str, text: str = "") -> bool:
     """Atomically create a small file; False if it already exists."""
     fs, p = _path(spark, path)
@@ -167,9 +179,18 @@ class VersionedTable:
         return df
 
     def tag_version(self, tag: str) -> int | None:
-        """The version committed under ``tag`` (for example a stream epoch), if any."""
+        """The version committed under ``tag`` (for example a stream epoch), if any.
+
+        A writer that died right after its data was committed left no tag; its claim
+        names the tag, and only the newest version can be such a one (see ``commit``)."""
         text = read_marker(self.spark, f"{self.path}/_tags/{tag}")
-        return int(text) if text else None
+        if text:
+            return int(text)
+        newest = self.current_version()
+        return newest if newest and self._claimed_for(newest) == tag else None
+
+    def _claimed_for(self, version: int) -> str | None:
+        return read_marker(self.spark, f"{self.path}/v={version:08d}.claim")
 
     def commit(self, df: DataFrame, base: int, tag: str | None = None) -> int:
         """Write ``df`` as version ``base + 1`` in one write and return it.
@@ -182,6 +203,10 @@ class VersionedTable:
         invisible without its ``_SUCCESS`` marker, and the writer claims the
         next number instead.
         """
+        before = self._claimed_for(base) if base else None
+        if before and before != "claim" and committed(self.spark, self.version_path(base)):
+            # its writer may have died before it set the tag
+            create_marker(self.spark, f"{self.path}/_tags/{before}", str(base))
         version = base + 1
         claim = f"{self.path}/v={version:08d}.claim"
         target = self.version_path(version)
