@@ -2,6 +2,7 @@
 
 import pytest
 
+from tidemark.operators import cdc
 from tidemark.plans import archive_jobs, cdc_jobs, load_jobs, reconcile_jobs, star_jobs
 
 LAZY_JOBS = [
@@ -29,6 +30,17 @@ def test_envelope_parsed_once(spark, sf0001):
     assert plan.count("from_json(") == 2  # the message key and the value
 
 
+def test_envelope_checked_once(spark, sf0001):
+    assert plan_of(cdc_jobs.cdc_upsert(spark, sf0001)).count("jsonObjectKeys") == 1
+
+
+def test_schema_inferred_in_one_pass_with_copies_left_in(spark, sf0001):
+    messages = cdc_jobs.messages(spark, sf0001)
+    inferred, again = (cdc.infer_schema(cdc.decode(cdc.route(m))) for m in (messages, messages.unionByName(messages)))
+    assert plan_of(inferred).count("FileScan") == 1
+    assert inferred.schema == again.schema and sorted(inferred.collect()) == sorted(again.collect()) != []
+
+
 def test_lookback_batches_reach_the_scan(spark, sf0001):
     plan = plan_of(reconcile_jobs.latest_version(spark, sf0001))
     assert "StringStartsWith(path," in plan

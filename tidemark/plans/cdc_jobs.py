@@ -138,8 +138,7 @@ def replica_drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_replica_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each replica's schema from the events and create absent tables."""
-    msgs = cdc.decode(cdc.distinct_messages(cdc.route(messages(spark, data_dir))))
-    inferred = cdc.infer_schema(msgs)
+    inferred = cdc.infer_schema(cdc.decode(cdc.route(messages(spark, data_dir))))
     rows = inferred.collect()  # one row per table and column
     root = new_work_dir(spark, "replicas")
     for table in sorted({r.table_name for r in rows}):
