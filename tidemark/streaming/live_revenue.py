@@ -1,88 +1,37 @@
-"""Revenue per sector, kept current by what changes.
+"""Revenue per customer sector, kept current by the change stream.
 
-Every deal's contribution is held as streaming state. A change of a deal takes its old
-contribution back and adds the new one, as rows that are appended to a ledger; the
-report sums the ledger per account and looks up each account's sector as it is now,
-so a changed account moves its deals' revenue. A micro-batch touches only the deals in it.
+One consumer keeps the deal and account replicas. After each micro-batch the report is
+computed anew from the replicas as they are then, and written: an updated deal counts
+with its new value only, and a changed account moves its deals' revenue.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.envelope import DELETE_OP
-from tidemark.operators import cdc
 from tidemark.operators.star import StarSchema
 from tidemark.schemas import ACCOUNTS, DEALS
 from tidemark.sources import storage
 from tidemark.streaming import consumers
 
-_STATE = "seq long, account string, amount decimal(20,2)"
-_LEDGER = "account string, deals long, valued long, amount decimal(38,2)"
-
-
-def _contribution(account: str | None, amount: Decimal | None, sign: int) -> tuple:
-    return account, sign, sign * (amount is not None), sign * (amount or Decimal(0))
-
-
-def _replace(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """The ledger rows of one deal's new events: those that arrived before what is
-    held change nothing, whatever the order of the micro-batches."""
-    held = state.get if state.exists else (-1, None, None)
-    newest = held
-    for rows in batches:
-        last = rows.loc[rows["seq"].idxmax()]
-        if last["seq"] > newest[0]:
-            newest = int(last["seq"]), last["account"], last["amount"]
-    if newest is not held:
-        state.update(newest)
-        rows = [_contribution(*old[1:], sign) for old, sign in ((held, -1), (newest, 1)) if old[1] is not None]
-        if rows and newest[1:] != held[1:]:
-            yield pd.DataFrame(rows, columns=["account", "deals", "valued", "amount"])
-
-
-def ledger(stream: DataFrame) -> DataFrame:
-    """What each change of a deal takes from and adds to its account, as a stream of
-    (account, deals, valued, amount): numbers of closed deals, of those with a value, and money."""
-    events = cdc.applicable_events(cdc.decode(cdc.for_table(stream, "deals")), DEALS).where("key_id is not null")
-    counts = (F.col("op") != DELETE_OP) & F.col("after.close_date").isNotNull()
-    return (events.select("key_id", "seq", F.when(counts, F.col("after.account")).alias("account"),
-                          F.when(counts, F.col("after.close_value")).alias("amount"))
-            .groupBy("key_id").applyInPandasWithState(_replace, _LEDGER, _STATE, "append", "NoTimeout"))
-
 
 def report(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per sector as of now. An account name that occurs twice fails the job."""
-    entries = consumers.read_epochs(spark, f"{root}/_ledger")
-    accounts = consumers.read_replica(spark, root, "accounts")
-    if entries is None:
-        return spark.createDataFrame([], "sector string, total_revenue decimal(30,2)")
+    accounts, deals = (consumers.read_replica(spark, root, name) for name in ("accounts", "deals"))
     none = lambda columns: spark.createDataFrame([], columns)
     StarSchema(none("account string"), accounts, none("product string"), none("sales_agent string")).check_keys()
-    sums = entries.groupBy("account").agg(*[F.sum(c).alias(c) for c in ("deals", "valued", "amount")]).where("deals > 0")
+    # one row per account before the join, however many deals it has
+    sums = deals.where("close_date is not null and account is not null").groupBy("account").agg(F.sum("close_value").alias("amount"))
     return (sums.join(accounts.select("account", "sector"), "account").groupBy("sector")
-            .agg(F.when(F.sum("valued") > 0, F.sum("amount")).cast("decimal(30,2)").alias("total_revenue")))
+            .agg(F.sum("amount").cast("decimal(30,2)").alias("total_revenue")))
 
 
 def run(spark: SparkSession, stream: DataFrame, root: str, available_now: bool = True) -> list[StreamingQuery]:
-    """Two queries under ``root``: one keeps the accounts, the other the ledger. Each
-    writes the report after every one of its micro-batches."""
-    def refresh(session: SparkSession, _: str, batch: int, name: str = "accounts") -> None:
-        storage.write_once(report(session, root), f"{root}/_reports/{name}/epoch={batch:012d}")
-
-    def append(rows: DataFrame, batch: int) -> None:
-        # changes of one account in a micro-batch are one row
-        sums = rows.groupBy("account").agg(*[F.sum(c).cast(t).alias(c) for c, t in (
-            ("deals", "long"), ("valued", "long"), ("amount", "decimal(38,2)"))])
-        storage.write_once(sums, f"{root}/_ledger/epoch={batch:012d}")
-        refresh(rows.sparkSession, root, batch, "ledger")
+    """Keep the replicas under ``root``, and write the report after every micro-batch."""
+    def refresh(session: SparkSession, _: str, batch: int) -> None:
+        storage.write_once(report(session, root), f"{root}/_reports/epoch={batch:012d}")
 
-    accounts = consumers.ReplicaWriter(root, {"accounts": ACCOUNTS}, after_batch=refresh)
-    return [consumers.run(stream, accounts, f"{root}/_checkpoint_accounts", available_now),
-            consumers.run(ledger(stream), append, f"{root}/_checkpoint_ledger", available_now)]
+    replicas = consumers.ReplicaWriter(root, {"accounts": ACCOUNTS, "deals": DEALS}, after_batch=refresh)
+    return [consumers.run(stream, replicas, f"{root}/_checkpoint", available_now)]
