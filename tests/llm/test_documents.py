@@ -2,11 +2,13 @@
 made up for these tests."""
 
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from tidemark.llm import fingerprints, html_text, near_duplicates, passages, toxicity, vector_search
+from tidemark.llm.storage import stored
 from tidemark.operators.components import components
 from tidemark.llm.tool_calls import link_tool_calls
 
@@ -239,3 +241,16 @@ def test_edited_passages_are_found_whoever_else_has_their_words(spark):
     found = passages.repeated_passages(docs_of(spark, [" ".join(t) for t in texts])).collect()
     got = {d for row in found for d in (row.doc_id, row.other_doc_id)}
     assert got <= holders and len(got) >= 0.9 * len(holders)
+
+
+def test_stored_results_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {f for f in files.mkString("\n").split("\n") if "shuffle_" in f}
+
+    before = shuffle_files()
+    kept = stored(spark.range(10_000).groupBy((F.col("id") % 100).alias("k")).count(), "counts")
+    deadline = time.monotonic() + 20
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before and kept.count() == 100
