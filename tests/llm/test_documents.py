@@ -254,3 +254,12 @@ def test_stored_results_leave_no_shuffle_files(spark):
     while shuffle_files() - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not shuffle_files() - before and kept.count() == 100
+
+
+def test_passages_of_repeated_ids_and_odd_texts(spark):
+    """Made-up rows: one doc_id with a long and a short text, control characters and accents."""
+    shared = words(80)
+    texts = [(1, " ".join(words(200) + shared)), (1, " ".join(words(60))), (2, "é\u2003ß " * 9 + "\t\n".join(shared).upper() + "\x0b")]
+    found = passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    two = next(r for r in found if r.doc_id == 2)
+    assert texts[2][1][two.start:two.end].lower().split() == shared
