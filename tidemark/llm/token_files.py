@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import rans
-from tidemark.llm.tokens import (documents_of, encoder, id_and_text, in_batches, share_tokenizer,
+from tidemark.llm.tokens import (BATCH_BYTES, documents_of, encoder, id_and_text, in_batches, share_tokenizer,
                                  tokenizer_path)
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table
@@ -45,31 +45,42 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     ``block_tokens`` ids."""
     spark = docs.sparkSession
     spec = share_tokenizer(spark, tokenizer)
-    schema = pa.schema([("part", pa.int32()), ("doc_id", pa.int64()), ("first", pa.int64()), ("ids", pa.binary())])
+    schema = pa.schema([("part", pa.int32()), ("doc_id", pa.int64()), ("first", pa.int64()), ("ids", pa.binary()),
+                        ("seen", pa.list_(pa.int32())), ("counts", pa.list_(pa.int64()))])
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, end, part = encoder(spec), end_id.to_bytes(4, "little"), TaskContext.get().partitionId()
 
         def rows():
-            first = 0
+            first, held, size, counts = 0, [], 0, np.zeros(0, np.int64)
             for doc, text in documents_of(batches):
                 ids = words.text(text) + end
-                yield len(ids), (part, doc, first, ids)
+                yield len(ids), (part, doc, first, ids, None, None)
                 first += len(ids) // 4
+                held.append(ids)
+                size += len(ids)
+                if size >= BATCH_BYTES:
+                    counts, held, size = _counted(counts, held), [], 0
+            if first:  # a last row holds how often the task has each id
+                counts = _counted(counts, held)
+                seen = np.flatnonzero(counts)
+                yield 12 * len(seen), (part, None, first, None, seen, counts[seen])
 
         yield from in_batches(rows(), schema)
 
     unpacked = new_work_dir(spark, "tokens")
     (id_and_text(docs, id_column, text_column).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(tokenize, "part int, doc_id long, first long, ids binary")
+     .mapInArrow(tokenize, "part int, doc_id long, first long, ids binary, seen array<int>, counts array<long>")
      .write.option("compression", "zstd").parquet(unpacked))
-    tokens = spark.read.parquet(unpacked)
+    written = spark.read.parquet(unpacked)
+    tokens = written.where("counts is null").select("part", "doc_id", "first", "ids")
+    tasks = written.where("counts is not null")
 
     # one number per task tells where its documents begin in the corpus
-    totals = tokens.groupBy("part").agg(F.sum(F.octet_length("ids") / 4).cast("long")).orderBy("part").collect()
+    totals = tasks.select("part", "first").orderBy("part").collect()
     before = dict(zip([p for p, _ in totals], np.cumsum([0, *[n for _, n in totals]]).tolist()))
 
-    (tokens.select("ids").mapInArrow(_count_ids, "token int, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    (tasks.select("seen", "counts").mapInArrow(_summed_counts, "token int, n long").groupBy("token").agg(F.sum("n").alias("n"))
      .coalesce(1).write.parquet(f"{folder}/frequencies"))
     table = spark.sparkContext.broadcast(_frequency_table(spark, folder))
 
@@ -92,15 +103,24 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     tokens.mapInArrow(code, _BLOCK_DDL).write.option("compression", "uncompressed").parquet(f"{folder}/blocks")
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
-    for (ids,) in documents_of(batches):
-        now = np.bincount(np.frombuffer(ids, "<u4"))
-        if len(now) > len(counts):
-            counts = np.concatenate([counts, np.zeros(len(now) - len(counts), np.int64)])
-        counts[:len(now)] += now
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(counts[seen])], names=["token", "n"])
+def _counted(counts: np.ndarray, ids: list[bytes]) -> np.ndarray:
+    """``counts`` by token id, with those of more ids."""
+    more = np.bincount(np.frombuffer(b"".join(ids), "<u4"), minlength=len(counts))
+    more[:len(counts)] += counts
+    return more
+
+
+def _summed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per token id from the counts of several tasks."""
+    sums = np.zeros(0, np.int64)
+    for batch in batches:
+        seen, counts = (batch[c].flatten().to_numpy() for c in ("seen", "counts"))
+        now = np.zeros(max(len(sums), seen.max(initial=-1) + 1), np.int64)
+        np.add.at(now, seen, counts)
+        now[:len(sums)] += sums
+        sums = now
+    seen = np.flatnonzero(sums)
+    yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(sums[seen])], names=["token", "n"])
 
 
 def _frequency_table(spark: SparkSession, folder: str) -> rans.Table | None:
