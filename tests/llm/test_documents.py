@@ -5,9 +5,11 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tidemark.llm import fingerprints, html_text, near_duplicates, passages, toxicity, vector_search
+from tidemark.llm.shingles import mix, shingle_hashes
 from tidemark.llm.storage import stored
 from tidemark.operators.components import components
 from tidemark.llm.tool_calls import link_tool_calls
@@ -263,3 +265,16 @@ def test_passages_of_repeated_ids_and_odd_texts(spark):
     found = passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     two = next(r for r in found if r.doc_id == 2)
     assert texts[2][1][two.start:two.end].lower().split() == shared
+
+
+def test_runs_are_looked_up_only_where_every_minimum_is_shared():
+    text = " ".join(f"w{n}" for n in range(60)).encode()  # made-up words
+    values = [mix(shingle_hashes(text, passages.SHINGLE) ^ seed) for seed in passages._SEEDS[:passages.HASHES]]
+    windows = [[{"at": at, "left": at - first, "right": last - at} for first, at, last in
+                passages.compact_windows(v, 50 - passages.SHINGLE + 1).tolist()] for v in values]
+
+    def runs(shared):
+        batch = pa.RecordBatch.from_pydict({"doc_id": [1], "windows": [sum(shared, [])], "text": [text]})
+        return [at for rows in passages._runs(50)(iter([batch])) for at in rows["at"].to_pylist()]
+
+    assert runs(windows) == list(range(11)) and runs(windows[1:]) == []
