@@ -245,6 +245,24 @@ def test_edited_passages_are_found_whoever_else_has_their_words(spark):
     assert got <= holders and len(got) >= 0.9 * len(holders)
 
 
+def test_two_edited_passages_are_found_among_many_fragments(spark):
+    """Two documents hold a passage with other words changed, between thirty that hold only a part
+    of it, so that neither the first nor the last with its words has the passage."""
+    r = random.Random(2)
+    new = lambda n: ["".join(r.choice("abcdefghij") for _ in range(6)) for _ in range(n)]
+    texts, holders = [], set()
+    for _ in range(10):
+        passage = new(60)
+        for k in range(32):
+            part = passage[:40] if k % 2 else passage[20:]
+            if k in (11, 20):
+                part = [new(1)[0] if at in (k, k + 19) else word for at, word in enumerate(passage)]
+                holders.add(len(texts))
+            texts.append(new(30) + part + new(30))
+    found = passages.repeated_passages(docs_of(spark, [" ".join(t) for t in texts])).collect()
+    assert {row.doc_id for row in found} == holders
+
+
 def test_stored_results_leave_no_shuffle_files(spark):
     def shuffle_files():
         files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
